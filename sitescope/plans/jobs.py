@@ -218,3 +218,222 @@ def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.summary_pivot(AuditRun(spark, data_dir).averages)
+
+
+# --- analyses of the metrics table ---------------------------------------------------------
+
+from sitescope.operators import analytics, events  # noqa: E402
+
+
+def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.run_over_run_changes(AuditRun(spark, data_dir).metrics)
+
+
+def page_run_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.page_run_variability(AuditRun(spark, data_dir).metrics)
+
+
+def slowest_pages_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.slowest_pages(AuditRun(spark, data_dir).metrics, 10)
+
+
+def desktop_mobile_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.desktop_mobile_gap(AuditRun(spark, data_dir).metrics)
+
+
+def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.score_bands(AuditRun(spark, data_dir).metrics)
+
+
+def flaky_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.flaky_pages(AuditRun(spark, data_dir).metrics)
+
+
+def scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    return analytics.scan_comparison(run.scans, run.averages)
+
+
+def site_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.site_leaderboard(AuditRun(spark, data_dir).metrics)
+
+
+def site_url_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    i = AuditInputs(spark, data_dir)
+    reached = discovery.reached_sitemaps(i.scan_requests, i.fetched_resources)
+    site_ids = discovery.site_scans(i.scan_requests).select("scan_id")
+    urls = discovery.url_dedup(reached, discovery.sitemap_page_urls(i.fetched_resources)).join(site_ids, "scan_id", "left_semi")
+    return i.scan_requests, urls
+
+
+def sitemap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    scan_requests, urls = site_url_sets(spark, data_dir)
+    return analytics.sitemap_diff(scan_requests, urls)
+
+
+def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_metric_percentiles(AuditRun(spark, data_dir).metrics)
+
+
+def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_pages(AuditRun(spark, data_dir).plan)
+
+
+def approx_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_top_sites(AuditRun(spark, data_dir).metrics)
+
+
+def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.metric_histogram(AuditRun(spark, data_dir).metrics)
+
+
+def timing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.timing_anomalies(AuditRun(spark, data_dir).metrics)
+
+
+def fetch_day_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fetch_day_trend(AuditRun(spark, data_dir).metrics)
+
+
+def host_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.host_rollup(AuditRun(spark, data_dir).metrics)
+
+
+def version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.version_mix(AuditRun(spark, data_dir).metrics)
+
+
+def redirected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.redirected_pages(AuditRun(spark, data_dir).metrics)
+
+
+def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.url_variant_groups(AuditRun(spark, data_dir).targets)
+
+
+def third_party_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    matched = reports.matched_reports(run.plan, run.inputs.report_files, extra=(analytics.network_request_items,))
+    readable = matched.filter(F.col("reason").isNull()).select("report_path", "requested_url", "request_items").dropDuplicates(["report_path"])
+    return analytics.third_party_weight(readable)
+
+
+# --- the event log ---------------------------------------------------------------------------
+
+def audit_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.audit_failure_reasons(AuditInputs(spark, data_dir).audit_events)
+
+
+def audit_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.audit_duration_stats(AuditInputs(spark, data_dir).audit_events)
+
+
+def interrupted_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    return events.interrupted_scans(run.inputs.audit_events, run.plan)
+
+
+def audit_outcome_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    saved = events.distinct_events(run.inputs.audit_events, ("scan_id", "kind", "message")).filter(F.col("kind") == "saved")
+    saved = saved.select("scan_id", F.col("message").alias("report_path")).distinct()
+    indexed = run.index.select(F.col("path").alias("report_path"))
+    no_file = saved.join(indexed, "report_path", "left_anti").withColumn("issue", F.lit("saved_no_file"))
+    planned_files = run.plan.select("scan_id", "report_path").join(indexed, "report_path", "left_semi")
+    no_event = planned_files.join(saved.select("report_path"), "report_path", "left_anti").withColumn("issue", F.lit("file_no_event"))
+    cols = ["scan_id", "report_path", "issue"]
+    return no_file.select(*cols).unionByName(no_event.select(*cols)).distinct()
+
+
+def timing_vs_wall_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    saved = events.distinct_events(run.inputs.audit_events, ("kind", "message", "event_time", "elapsed_ms")).filter(F.col("kind") == "saved")
+    latest = saved.groupBy(F.col("message").alias("report_path")).agg(
+        F.max_by("elapsed_ms", F.struct("event_time", "event_id")).alias("elapsed_ms")
+    )
+    joined = run.metrics.join(latest, "report_path", "inner")
+    return joined.select(
+        "scan_id", "position", "run_iteration", "mode", "elapsed_ms", "timing_total",
+        (F.col("elapsed_ms") - F.col("timing_total")).alias("overhead_ms"),
+    )
+
+
+# --- end to end, sinks and merges ------------------------------------------------------------
+
+from sitescope.operators import graph, model, upsert  # noqa: E402
+from sitescope.plans.pipeline import run_all_scans  # noqa: E402
+from sitescope.session import fresh_path  # noqa: E402
+from sitescope.sinks import files  # noqa: E402
+
+
+def all_scans_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_all_scans(spark, data_dir, fresh_path(spark, "all-scans"))["summary"]
+
+
+def summary_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    labels = targets.scan_label(run.scans, run.targets)
+    return files.summary_csv_export(run.summary, labels, fresh_path(spark, "summaries"))
+
+
+def archive_input(run: AuditRun) -> DataFrame:
+    """Latest stored version of each planned report path, body unparsed (corrupt included)."""
+    latest = reports.report_dedup_latest(run.inputs.report_files).select(F.col("path").alias("report_path"), "modified_at", "body")
+    tasks = run.plan.groupBy("scan_id", "report_path").agg(
+        F.max_by(F.struct("run_iteration", "mode", "report_key", "target_url"), "position").alias("_t")
+    )
+    return tasks.join(latest, "report_path", "inner").select(
+        "scan_id", "report_path", "_t.run_iteration", "_t.mode", "_t.report_key", "_t.target_url", "modified_at", "body"
+    )
+
+
+def report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.report_archive(archive_input(AuditRun(spark, data_dir)), fresh_path(spark, "report-archive"))
+
+
+def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored reports batch by batch (one batch per month of modification time)."""
+    run = AuditRun(spark, data_dir)
+    report_files = run.inputs.report_files
+    plan = files.write_table(run.plan, fresh_path(spark, "audit-matrix"))
+    months = [r[0] for r in report_files.select(F.date_trunc("month", "modified_at").alias("m")).distinct().orderBy("m").collect()]
+    table_dir = fresh_path(spark, "metrics-table")
+    current = None
+    for i, month in enumerate(months):
+        batch_files = report_files.filter(F.date_trunc("month", "modified_at") == F.lit(month))
+        matched = reports.matched_reports(plan, batch_files)
+        batch = reports.numeric_from(matched.withColumn("reason", F.lit(None).cast("string"))).join(
+            matched.select(*reports.TASK_KEY, "modified_at", "reason"), list(reports.TASK_KEY), "inner"
+        )
+        table, _ = upsert.merge_metrics(current, batch)
+        current = files.write_table(table, f"{table_dir}/v{i}")
+    if current is None:
+        return run.metrics.withColumn("modified_at", F.lit(None).cast("timestamp_ntz")).limit(0)
+    return current
+
+
+def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every site scan into the page history, then merge them all again (no change)."""
+    from sitescope.operators.analytics import previous_site_scans
+
+    scan_requests, urls = site_url_sets(spark, data_dir)
+    scans_ = previous_site_scans(scan_requests).select("site", "scan_id", "requested_at")
+    rows = upsert.history_rows(scans_, urls)
+    history, merged = upsert.merge_history(None, None, scans_, rows)
+    base = fresh_path(spark, "page-history")
+    history = files.write_table(history, f"{base}/history-1")
+    merged = files.write_table(merged, f"{base}/scans-1")
+    again, _ = upsert.merge_history(history, merged, scans_, rows)
+    return files.write_table(again, f"{base}/history-2")
+
+
+def performance_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.performance_score_model(AuditRun(spark, data_dir).metrics)
+
+
+def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.page_profiles(AuditRun(spark, data_dir).metrics)
+
+
+def sitemap_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.sitemap_cycles(discovery.sitemap_index_children(AuditInputs(spark, data_dir).fetched_resources))
