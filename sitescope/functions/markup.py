@@ -29,7 +29,7 @@ def _decode_numeric_entities(text: Column) -> Column:
 
     def char_of(ref: Column) -> Column:
         hex_cp = F.lpad(F.conv(code_point(ref), 10, 16), 8, "0")
-        return F.decode(F.unhex(hex_cp), "UTF-32BE")
+        return F.decode(F.unhex(hex_cp), "UTF-32")
 
     return F.aggregate(refs, text, lambda acc, ref: F.replace(acc, F.concat(F.lit("&#"), ref, F.lit(";")), char_of(ref)))
 

@@ -110,7 +110,10 @@ def stalled_tasks(stream: DataFrame, scan_requests: DataFrame, out_dir: str) ->
     timeouts = scan_requests.select("scan_id", F.coalesce("per_url_timeout", F.lit(events.DEFAULT_TIMEOUT_SECONDS)).alias("_t"))
     starts = starts.join(timeouts, "scan_id", "left").withColumn("_t", F.coalesce("_t", F.lit(events.DEFAULT_TIMEOUT_SECONDS)))
     deadline = F.col("event_time") + F.make_interval(secs=(F.col("_t") + 60).cast("decimal(18,6)"))
-    answered = F.exists("outcomes", lambda t: (t >= F.col("event_time")) & (t <= deadline))
+    complete_key = F.lit(True)
+    for k in events.TASK_KEY:
+        complete_key = complete_key & F.col(k).isNotNull()
+    answered = complete_key & F.exists("outcomes", lambda t: (t >= F.col("event_time")) & (t <= deadline))
     stalled = starts.filter(~answered)
     stopped_ids = stops.read(spark, "scan_id string, n bigint").select("scan_id").withColumn("interrupted", F.lit(True))
     out = stalled.join(stopped_ids, "scan_id", "left")
