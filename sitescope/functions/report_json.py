@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitescope.functions.text import decimal_or_null, strip_ws
+from sitescope.functions.text import WHITE_SPACE_CLASS, decimal_or_null
 
 # Result column, then the report's top-level text field it comes from.
 TEXT_FIELDS = (
@@ -52,12 +52,14 @@ def parse_body(body: Column) -> Column:
 
 
 def reject_reason(body: Column, parsed: Column) -> Column:
-    """'empty', 'malformed' or 'not_object' for bodies that are not a JSON object, else NULL."""
-    is_object = parsed.isNotNull() & body.rlike("^[ \\t\\n\\r]*\\{")
+    """'empty', 'malformed' or 'not_object' for bodies that are not a JSON object, else NULL.
+
+    Both tests are anchored at the start of the body, so a large body costs almost nothing.
+    """
+    blank = body.rlike(f"^{WHITE_SPACE_CLASS}*\\z")
     return (
-        F.when(strip_ws(body) == F.lit(""), F.lit("empty"))
-        .when(parsed.isNull(), F.lit("malformed"))
-        .when(~is_object, F.lit("not_object"))
+        F.when(parsed.isNull(), F.when(blank, F.lit("empty")).otherwise(F.lit("malformed")))
+        .when(~body.rlike("^[ \\t\\n\\r]*\\{"), F.lit("not_object"))
     )
 
 

@@ -37,7 +37,7 @@ def starts_with_ws(c: Column | str) -> Column:
 def decimal_or_null(text: Column) -> Column:
     """Read text holding a decimal number (surrounding white space allowed) as a double."""
     t = strip_ws(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")).when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def nan_to_null(c: Column) -> Column:

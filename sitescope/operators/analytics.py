@@ -73,7 +73,9 @@ def slowest_pages(metrics: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages of each scan and device with the highest mean largest contentful paint."""
     pages = page_runs(metrics).groupBy("scan_id", "target_url", "mode").agg(F.avg("largest_contentful_paint").alias("lcp_mean"))
     pages = pages.filter(F.col("lcp_mean").isNotNull())
-    w = Window.partitionBy("scan_id", "mode").orderBy(F.col("lcp_mean").desc(), F.col("target_url"))
+    # Means that are equal in exact arithmetic can differ in the last bits depending on the
+    # summation order; ranking on the rounded mean keeps such ties ties.
+    w = Window.partitionBy("scan_id", "mode").orderBy(F.round("lcp_mean", 9).desc(), F.col("target_url"))
     ranked = pages.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("scan_id", "mode", F.col("rank").cast("int").alias("rank"), "target_url", "lcp_mean")
 
@@ -157,7 +159,8 @@ def site_leaderboard(metrics: DataFrame, min_rows: int = 5) -> DataFrame:
     rows = with_domain(metrics).filter((F.col("mode") == "desktop") & F.col("performance_score").isNotNull())
     stats = rows.groupBy("domain").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("performance_score").alias("mean_performance"))
     stats = stats.filter(F.col("n_rows") >= min_rows)
-    return stats.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("mean_performance").desc())).cast("int"))
+    # Rank on the rounded mean so that means equal in exact arithmetic share a rank.
+    return stats.withColumn("rank", F.dense_rank().over(Window.orderBy(F.round("mean_performance", 9).desc())).cast("int"))
 
 
 def sitemap_diff(scan_requests: DataFrame, urls: DataFrame) -> DataFrame:

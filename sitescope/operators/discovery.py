@@ -94,25 +94,31 @@ def sitemap_expand(seeds: DataFrame, edges: DataFrame, max_depth: int = DEFAULT_
     """Every sitemap reachable from a scan's seeds through index links, at its least depth.
 
     Breadth-first: each level joins the frontier to the edges of the same scan and keeps only
-    sitemaps not reached before, so cycles end.  Each level is checkpointed to keep the plan
-    (and recomputation after a lost executor) short.
+    sitemaps not reached before, so cycles end.  Each level is materialised once, so the plan
+    (and recomputation after a lost executor) stays short; the loop stops at the first empty
+    level or at ``max_depth``.
     """
-    reached = seeds.select("scan_id", "sitemap_url").distinct().withColumn("depth", F.lit(0))
-    reached = reliable_checkpoint(reached)
-    frontier = reached
+    frontier = reliable_checkpoint(seeds.select("scan_id", "sitemap_url").distinct().withColumn("depth", F.lit(0)))
+    levels = [frontier]
     links = edges.select("scan_id", F.col("parent_url").alias("sitemap_url"), "child_url")
     for depth in range(1, max_depth + 1):
+        seen = levels[0].select("scan_id", "sitemap_url")
+        for level in levels[1:]:
+            seen = seen.unionByName(level.select("scan_id", "sitemap_url"))
         step = (
             frontier.join(links, ["scan_id", "sitemap_url"], "inner")
             .select("scan_id", F.col("child_url").alias("sitemap_url"))
             .distinct()
-            .join(reached.select("scan_id", "sitemap_url"), ["scan_id", "sitemap_url"], "left_anti")
+            .join(seen, ["scan_id", "sitemap_url"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         frontier = reliable_checkpoint(step)
         if frontier.isEmpty():
             break
-        reached = reliable_checkpoint(reached.unionByName(frontier))
+        levels.append(frontier)
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
     return reached
 
 

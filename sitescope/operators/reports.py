@@ -56,6 +56,20 @@ def report_file_rows(report_files: DataFrame) -> DataFrame:
     return parts.withColumn("mode", F.regexp_extract("report_key", _REPORT_NAME, 1))
 
 
+def spread_small_input(rows: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing is the costly step; a large input already arrives in many splits and is parsed
+    where it is read, but a single small file would be parsed by one or two tasks.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def report_file_index(report_files: DataFrame) -> DataFrame:
     """One row per report path: its parts and the latest stored version's time and size."""
     rows = report_file_rows(report_files.select("path", "modified_at", "size_bytes"))
@@ -100,7 +114,7 @@ def parse_reports(report_files: DataFrame, with_drift: bool = False, extra: tupl
 
     ``extra`` holds functions of the parsed variant returning further named columns.
     """
-    rows = report_file_rows(report_files)
+    rows = spread_small_input(report_file_rows(report_files))
     with_variant = rows.select(*INDEX_KEYS, "modified_at", "body", parse_body(F.col("body")).alias("_v"))
     cols = [*INDEX_KEYS, "modified_at", reject_reason(F.col("body"), F.col("_v")).alias("reason"), *report_field_columns(F.col("_v"))]
     if with_drift:

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sitescope.operators import discovery, planning, reports, summary, targets
+from sitescope.session import reliable_checkpoint
 from sitescope.sources.tables import AuditInputs
 
 
@@ -43,7 +44,8 @@ class AuditRun:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return reports.matched_reports(self.plan, self.inputs.report_files)
+        """Planned tasks with their parsed latest report, materialised once per run."""
+        return reliable_checkpoint(reports.matched_reports(self.plan, self.inputs.report_files))
 
     @cached_property
     def metrics(self) -> DataFrame:

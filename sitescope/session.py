@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "sitescope", **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -55,10 +56,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used where a result must not be recomputed differently (partition-dependent ids) or where
-    an iterative plan would otherwise grow without bound.
+    This cuts the lineage in one job (an RDD checkpoint would compute its input twice), keeps
+    the data on storage that survives the loss of executors, and is used where a result must
+    not be recomputed differently (partition-dependent ids) or where an iterative plan would
+    otherwise grow without bound.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
