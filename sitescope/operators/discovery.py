@@ -148,8 +148,9 @@ def site_url_discovery(scan_requests: DataFrame, fetched_resources: DataFrame, m
 def rank_site_urls(scan_requests: DataFrame, urls: DataFrame) -> DataFrame:
     scans = site_scans(scan_requests).filter(F.col("max_urls") >= 0).select("scan_id", "max_urls")
     urls = urls.join(scans, "scan_id", "inner")
-    counts = urls.groupBy("scan_id").agg(F.count(F.lit(1)).alias("discovered"))
     ranked = add_positions(urls.select("scan_id", "target_url", "max_urls"), ["scan_id"], [F.col("target_url")])
+    # Positions are dense from 1, so the highest one is the number of distinct URLs.
+    counts = ranked.groupBy("scan_id").agg(F.max("position").alias("discovered"))
     kept = ranked.filter(F.col("position") <= F.col("max_urls"))
     return kept.join(counts, "scan_id", "inner").select("scan_id", "position", "target_url", "discovered")
 

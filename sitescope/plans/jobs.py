@@ -412,19 +412,22 @@ def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current
 
 
-def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every site scan into the page history, then merge them all again (no change)."""
+def history_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(site, scan_id, requested_at) of every site scan, and (site, scan, url) history rows."""
     from sitescope.operators.analytics import previous_site_scans
 
     scan_requests, urls = site_url_sets(spark, data_dir)
-    scans_ = previous_site_scans(scan_requests).select("site", "scan_id", "requested_at")
-    rows = upsert.history_rows(scans_, urls)
-    history, merged = upsert.merge_history(None, None, scans_, rows)
+    site_scans = previous_site_scans(scan_requests).select("site", "scan_id", "requested_at")
+    return site_scans, upsert.history_rows(site_scans, urls)
+
+
+def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every site scan into a page-history table written below the shared folder."""
+    site_scans, rows = history_inputs(spark, data_dir)
+    history, merged = upsert.merge_history(None, None, site_scans, rows)
     base = fresh_path(spark, "page-history")
-    history = files.write_table(history, f"{base}/history-1")
-    merged = files.write_table(merged, f"{base}/scans-1")
-    again, _ = upsert.merge_history(history, merged, scans_, rows)
-    return files.write_table(again, f"{base}/history-2")
+    files.write_table(merged, f"{base}/merged_scans")
+    return files.write_table(history, f"{base}/history")
 
 
 def performance_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
