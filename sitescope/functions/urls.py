@@ -87,53 +87,70 @@ def remove_dot_segments(path: Column) -> Column:
     ).otherwise(joined)
 
 
-def resolve_reference(base: Column | str, ref: Column | str) -> Column:
-    """Resolve ``ref`` against ``base`` as an RFC 3986 relative reference (section 5.2.2)."""
-    b, r = col_of(base), col_of(ref)
-    b_scheme = F.regexp_extract(b, _URI, 2)
-    b_auth_def = F.regexp_extract(b, _URI, 3) != F.lit("")
-    b_auth = F.regexp_extract(b, _URI, 4)
-    b_path = F.regexp_extract(b, _URI, 5)
-    b_query_def = F.regexp_extract(b, _URI, 6) != F.lit("")
-    b_query = F.regexp_extract(b, _URI, 7)
-
-    r_scheme_def = r.rlike(_SCHEME)
-    r_scheme = F.regexp_extract(r, _URI, 2)
-    r_auth_def = F.regexp_extract(r, _URI, 3) != F.lit("")
-    r_auth = F.regexp_extract(r, _URI, 4)
-    r_path = F.regexp_extract(r, _URI, 5)
-    r_query_def = F.regexp_extract(r, _URI, 6) != F.lit("")
-    r_query = F.regexp_extract(r, _URI, 7)
-    r_frag_def = F.regexp_extract(r, _URI, 8) != F.lit("")
-    r_frag = F.regexp_extract(r, _URI, 9)
-
-    base_dir = F.when(b_auth_def & (b_path == F.lit("")), F.lit("/")).otherwise(
-        F.regexp_extract(b_path, "^(.*/)?", 0)
-    )
-    merged = remove_dot_segments(F.concat(base_dir, r_path))
-
-    scheme = F.when(r_scheme_def, r_scheme).otherwise(b_scheme)
-    auth_def = F.when(r_scheme_def | r_auth_def, r_auth_def).otherwise(b_auth_def)
-    auth = F.when(r_scheme_def | r_auth_def, r_auth).otherwise(b_auth)
-    path = (
-        F.when(r_scheme_def | r_auth_def, remove_dot_segments(r_path))
-        .when(r_path == F.lit(""), b_path)
-        .when(r_path.startswith("/"), remove_dot_segments(r_path))
-        .otherwise(merged)
-    )
-    use_ref_query = r_scheme_def | r_auth_def | (r_path != F.lit("")) | r_query_def
-    query_def = F.when(use_ref_query, r_query_def).otherwise(b_query_def)
-    query = F.when(use_ref_query, r_query).otherwise(b_query)
+URI_PARTS = ("scheme", "has_auth", "auth", "path", "has_query", "query", "has_frag", "frag")
+
 
+def uri_parts(url: Column | str) -> dict[str, Column]:
+    """RFC 3986 components of a URI reference, each one regular-expression extraction."""
+    u = col_of(url)
+    return {
+        "scheme": F.regexp_extract(u, _URI, 2),
+        "has_auth": F.regexp_extract(u, _URI, 3) != F.lit(""),
+        "auth": F.regexp_extract(u, _URI, 4),
+        "path": F.regexp_extract(u, _URI, 5),
+        "has_query": F.regexp_extract(u, _URI, 6) != F.lit(""),
+        "query": F.regexp_extract(u, _URI, 7),
+        "has_frag": F.regexp_extract(u, _URI, 8) != F.lit(""),
+        "frag": F.regexp_extract(u, _URI, 9),
+        "absolute": u.rlike(_SCHEME),
+    }
+
+
+def resolve_from_parts(b: dict[str, Column], r: dict[str, Column]) -> Column:
+    """RFC 3986 section 5.2.2 on parsed components; dot segments are removed once."""
+    own_root = r["absolute"] | r["has_auth"]
+    keep_base_path = ~own_root & (r["path"] == F.lit(""))
+    base_dir = F.when(b["has_auth"] & (b["path"] == F.lit("")), F.lit("/")).otherwise(F.regexp_extract(b["path"], "^(.*/)?", 0))
+    chosen = F.when(own_root | r["path"].startswith("/"), r["path"]).otherwise(F.concat(base_dir, r["path"]))
+    path = F.when(keep_base_path, b["path"]).otherwise(remove_dot_segments(chosen))
+    scheme = F.when(r["absolute"], r["scheme"]).otherwise(b["scheme"])
+    has_auth = F.when(own_root, r["has_auth"]).otherwise(b["has_auth"])
+    auth = F.when(own_root, r["auth"]).otherwise(b["auth"])
+    use_ref_query = ~keep_base_path | r["has_query"]
+    has_query = F.when(use_ref_query, r["has_query"]).otherwise(b["has_query"])
+    query = F.when(use_ref_query, r["query"]).otherwise(b["query"])
     return F.concat(
         F.when(scheme != F.lit(""), F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
-        F.when(auth_def, F.concat(F.lit("//"), auth)).otherwise(F.lit("")),
+        F.when(has_auth, F.concat(F.lit("//"), auth)).otherwise(F.lit("")),
         path,
-        F.when(query_def, F.concat(F.lit("?"), query)).otherwise(F.lit("")),
-        F.when(r_frag_def, F.concat(F.lit("#"), r_frag)).otherwise(F.lit("")),
+        F.when(has_query, F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+        F.when(r["has_frag"], F.concat(F.lit("#"), r["frag"])).otherwise(F.lit("")),
     )
 
 
+def resolve_reference(base: Column | str, ref: Column | str) -> Column:
+    """Resolve ``ref`` against ``base`` as an RFC 3986 relative reference (section 5.2.2)."""
+    return resolve_from_parts(uri_parts(base), uri_parts(ref))
+
+
+def with_resolved(df, base: str, ref: str, out: str):
+    """Add column ``out``: ``ref`` resolved against ``base``.
+
+    The components are extracted in their own projection, so each regular expression runs
+    once per row and the generated code stays small.
+    """
+    names = {}
+    cols = []
+    for side, c in (("b", base), ("r", ref)):
+        parts = uri_parts(c)
+        names[side] = {k: f"_{side}_{k}" for k in parts}
+        cols += [v.alias(names[side][k]) for k, v in parts.items()]
+    staged = df.select("*", *cols)
+    b = {k: F.col(v) for k, v in names["b"].items()}
+    r = {k: F.col(v) for k, v in names["r"].items()}
+    return staged.withColumn(out, resolve_from_parts(b, r)).drop(*names["b"].values(), *names["r"].values())
+
+
 def normal_form(url: Column | str) -> Column:
     """Likely-same-page form: scheme lower-cased with http counted as https, host lower-cased,
     fragment removed, trailing '/' of the path removed; query and path case kept."""

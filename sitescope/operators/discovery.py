@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.markup import index_child_locations, url_set_locations
 from sitescope.functions.text import WHITE_SPACE_CLASS, strip_ws
-from sitescope.functions.urls import is_asset_url, origin, resolve_reference
+from sitescope.functions.urls import is_asset_url, origin, with_resolved
 from sitescope.operators.ranking import add_positions
 from sitescope.operators.scans import scan_options
 from sitescope.session import reliable_checkpoint
@@ -56,9 +56,10 @@ def _directive_value(line: F.Column) -> F.Column:
 def robots_sitemaps(scan_requests: DataFrame, fetched_resources: DataFrame) -> DataFrame:
     """Sitemap URLs declared by each site scan's robots.txt, resolved against its base."""
     lines = robots_lines(scan_requests, fetched_resources).filter(F.lower("line").startswith("sitemap:"))
-    value = _directive_value(F.col("line"))
-    resolved = F.when(value.startswith("http"), value).otherwise(resolve_reference(F.col("base"), value))
-    return lines.select("scan_id", resolved.alias("sitemap_url")).distinct()
+    values = lines.select("scan_id", "base", _directive_value(F.col("line")).alias("value")).distinct()
+    values = with_resolved(values, "base", "value", "_resolved")
+    resolved = F.when(F.col("value").startswith("http"), F.col("value")).otherwise(F.col("_resolved"))
+    return values.select("scan_id", resolved.alias("sitemap_url")).distinct()
 
 
 def sitemap_fallback(scan_requests: DataFrame, declared: DataFrame) -> DataFrame:
