@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions.urls import site_host, url_domain
+from sitescope.operators.ranking import add_positions
 from sitescope.operators.scans import scan_options
 
 PAGE_RUN_KEY = ("scan_id", "target_url", "run_iteration", "mode")
@@ -158,9 +159,14 @@ def site_leaderboard(metrics: DataFrame, min_rows: int = 5) -> DataFrame:
     """Domains ranked by mean desktop performance score (dense rank, best first)."""
     rows = with_domain(metrics).filter((F.col("mode") == "desktop") & F.col("performance_score").isNotNull())
     stats = rows.groupBy("domain").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("performance_score").alias("mean_performance"))
-    stats = stats.filter(F.col("n_rows") >= min_rows)
-    # Rank on the rounded mean so that means equal in exact arithmetic share a rank.
-    return stats.withColumn("rank", F.dense_rank().over(Window.orderBy(F.round("mean_performance", 9).desc())).cast("int"))
+    stats = stats.filter(F.col("n_rows") >= min_rows).withColumn("_key", F.round("mean_performance", 9))
+    # Dense rank = position among the distinct (rounded) means, best first; ranked with the
+    # distributed positions helper rather than one window over every domain.  Rounding keeps
+    # means that are equal in exact arithmetic on one rank.
+    levels = stats.select("_key").distinct().withColumn("_all", F.lit(0))
+    levels = add_positions(levels, ["_all"], [F.col("_key").desc()], name="rank")
+    out = stats.join(levels.select("_key", "rank"), "_key", "inner")
+    return out.select("domain", "n_rows", "mean_performance", F.col("rank").cast("int").alias("rank"))
 
 
 def sitemap_diff(scan_requests: DataFrame, urls: DataFrame) -> DataFrame:
@@ -200,8 +206,9 @@ def approx_distinct_pages(plan: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def approx_top_sites(metrics: DataFrame, share: float = 0.01) -> DataFrame:
     """Domains holding at least ``share`` of all result rows (counts are exact)."""
     counts = with_domain(metrics).groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    counts = counts.withColumn("_total", total)
+    # One row: the total, joined to every domain (broadcast of a single row).
+    total = counts.agg(F.sum("rows").alias("_total")).withColumn("_one", F.lit(1))
+    counts = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "inner")
     return counts.filter(F.col("rows") >= F.col("_total") * F.lit(share)).select(
         "domain", "rows", (F.col("rows") / F.col("_total")).alias("share")
     )

@@ -155,3 +155,29 @@ def stalled_rows(ev: DataFrame, scan_requests: DataFrame) -> DataFrame:
         "event_id", "scan_id", "target_url", "run_iteration", "mode", F.col("event_time").alias("started_at"),
         F.coalesce("interrupted", F.lit(False)).alias("interrupted"),
     )
+
+
+def scan_cost_estimate(plan: DataFrame, audit_events: DataFrame) -> DataFrame:
+    """Expected auditor wall time of each scan's planned tasks.
+
+    Each task is priced at the mean wall time of finished audits of its domain and device in
+    the event log, else of its device, else the default timeout.  ``fallback_tasks`` counts
+    the tasks priced without their own domain's history.
+    """
+    from sitescope.functions.urls import url_domain
+
+    ev = distinct_events(audit_events, ("target_url", "mode", "kind", "elapsed_ms")).filter(
+        F.col("kind").isin(*OUTCOME_KINDS) & F.col("elapsed_ms").isNotNull()
+    )
+    by_domain = ev.groupBy(url_domain("target_url").alias("domain"), "mode").agg(F.avg("elapsed_ms").alias("_domain_ms"))
+    by_mode = ev.groupBy("mode").agg(F.avg("elapsed_ms").alias("_mode_ms"))
+    tasks = plan.select("scan_id", url_domain("target_url").alias("domain"), "mode")
+    tasks = tasks.join(by_domain, ["domain", "mode"], "left").join(F.broadcast(by_mode), "mode", "left")
+    cost = F.coalesce("_domain_ms", "_mode_ms", F.lit(DEFAULT_TIMEOUT_SECONDS * 1000.0))
+    return tasks.groupBy("scan_id").agg(
+        F.count(F.lit(1)).alias("planned"),
+        F.count(F.when(F.col("mode") == "desktop", 1)).alias("desktop_tasks"),
+        F.count(F.when(F.col("mode") == "mobile", 1)).alias("mobile_tasks"),
+        (F.sum(cost) / F.lit(3_600_000.0)).alias("estimated_hours"),
+        F.count(F.when(F.col("_domain_ms").isNull(), 1)).alias("fallback_tasks"),
+    )

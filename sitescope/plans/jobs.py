@@ -440,3 +440,8 @@ def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sitemap_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.sitemap_cycles(discovery.sitemap_index_children(AuditInputs(spark, data_dir).fetched_resources))
+
+
+def scan_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    return events.scan_cost_estimate(run.plan, run.inputs.audit_events)
