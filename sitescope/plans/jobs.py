@@ -8,8 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescope.operators import discovery, planning, reports, scans, summary, targets, url_lists
+from sitescope.operators import (
+    analytics,
+    discovery,
+    events,
+    graph,
+    model,
+    planning,
+    reports,
+    scans,
+    summary,
+    targets,
+    upsert,
+    url_lists,
+)
+from sitescope.plans.pipeline import run_all_scans
 from sitescope.plans.run import AuditRun
+from sitescope.session import fresh_path
+from sitescope.sinks import files
 from sitescope.sources.tables import AuditInputs
 
 
@@ -222,8 +238,6 @@ def summary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- analyses of the metrics table ---------------------------------------------------------
 
-from sitescope.operators import analytics, events  # noqa: E402
-
 
 def run_over_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.run_over_run_changes(AuditRun(spark, data_dir).metrics)
@@ -360,11 +374,6 @@ def timing_vs_wall_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- end to end, sinks and merges ------------------------------------------------------------
 
-from sitescope.operators import graph, model, upsert  # noqa: E402
-from sitescope.plans.pipeline import run_all_scans  # noqa: E402
-from sitescope.session import fresh_path  # noqa: E402
-from sitescope.sinks import files  # noqa: E402
-
 
 def all_scans_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_all_scans(spark, data_dir, fresh_path(spark, "all-scans"))["summary"]
