@@ -15,6 +15,7 @@ from sitescope.functions.text import WHITE_SPACE_CLASS, strip_ws
 from sitescope.functions.urls import is_asset_url, origin, with_resolved
 from sitescope.operators.ranking import add_positions
 from sitescope.operators.scans import scan_options
+from sitescope.operators.sizing import broadcast_if_small
 from sitescope.session import reliable_checkpoint
 
 DEFAULT_MAX_DEPTH = 10
@@ -42,7 +43,7 @@ def site_scans(scan_requests: DataFrame) -> DataFrame:
 
 def robots_lines(scan_requests: DataFrame, fetched_resources: DataFrame) -> DataFrame:
     """Numbered lines of every usable robots.txt body of every site scan."""
-    scans = site_scans(scan_requests).select("scan_id", "base", F.col("robots_url").alias("url"))
+    scans = broadcast_if_small(site_scans(scan_requests).select("scan_id", "base", F.col("robots_url").alias("url")))
     bodies = usable(fetched_resources).select("scan_id", "url", "body").join(scans, ["scan_id", "url"], "inner").distinct()
     return bodies.select(
         "scan_id", "url", "base", F.posexplode(F.split("body", LINE_BREAK, -1)).alias("line_index", "line")
