@@ -155,6 +155,24 @@ def scan_comparison(scan_requests: DataFrame, averages: DataFrame) -> DataFrame:
     )
 
 
+def category_regressions(scan_requests: DataFrame, averages: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Categories whose mean score fell by more than ``threshold`` since the site's previous scan.
+
+    One row per site scan, device and category where both scans have a mean score and the later
+    mean is lower by more than the threshold.
+    """
+    pairs = previous_site_scans(scan_requests).filter(F.col("previous_scan_id").isNotNull()).select("site", "scan_id", "previous_scan_id")
+    scores = averages.select("scan_id", "mode", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("category"), F.col(col).alias("score")) for name, col in CATEGORIES
+    ])))
+    prev = scores.select(F.col("scan_id").alias("previous_scan_id"), "mode", "category", F.col("score").alias("previous_score"))
+    joined = pairs.join(scores, "scan_id", "inner").join(prev, ["previous_scan_id", "mode", "category"], "inner")
+    drop = F.col("score") - F.col("previous_score")
+    return joined.filter(drop < F.lit(-threshold)).select(
+        "site", "scan_id", "previous_scan_id", "mode", "category", "previous_score", "score", drop.alias("change")
+    )
+
+
 def site_leaderboard(metrics: DataFrame, min_rows: int = 5) -> DataFrame:
     """Domains ranked by mean desktop performance score (dense rank, best first)."""
     rows = with_domain(metrics).filter((F.col("mode") == "desktop") & F.col("performance_score").isNotNull())

@@ -268,6 +268,11 @@ def scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.scan_comparison(run.scans, run.averages)
 
 
+def category_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    return analytics.category_regressions(run.scans, run.averages)
+
+
 def site_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.site_leaderboard(AuditRun(spark, data_dir).metrics)
 

@@ -17,6 +17,13 @@ from sitescope.operators import discovery
 from sitescope.streaming.common import UpsertLog, for_each_batch
 
 TARGET_SCHEMA = "scan_id string, position bigint, target_url string, discovered bigint"
+# Received responses are stored in this many scan buckets, so recomputing the scans a batch
+# touched reads only their buckets.
+SCAN_BUCKETS = 64
+
+
+def scan_bucket(scan_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(scan_id), F.lit(SCAN_BUCKETS))
 
 
 def discovery_stream(responses: DataFrame, scan_requests: DataFrame, out_dir: str, max_depth: int = discovery.DEFAULT_MAX_DEPTH) -> DataFrame:
@@ -26,9 +33,12 @@ def discovery_stream(responses: DataFrame, scan_requests: DataFrame, out_dir: st
     targets_path = f"{out_dir}/targets"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received_path}/batch={batch_id}")
+        batch.withColumn("scan_bucket", scan_bucket(F.col("scan_id"))).write.mode("overwrite").partitionBy("scan_bucket").parquet(
+            f"{received_path}/batch={batch_id}"
+        )
         touched = batch.select("scan_id").distinct().withColumn("seen_in", F.lit(batch_id))
-        received = spark.read.parquet(received_path).drop("batch")
+        buckets = [r[0] for r in touched.select(scan_bucket(F.col("scan_id"))).distinct().collect()]
+        received = spark.read.parquet(received_path).filter(F.col("scan_bucket").isin(buckets)).drop("batch", "scan_bucket")
         scans = scan_requests.join(touched, "scan_id", "left_semi")
         found = discovery.site_url_discovery(scans, received.join(touched, "scan_id", "left_semi"), max_depth)
         found.write.mode("overwrite").parquet(f"{targets_path}/batch={batch_id}")
