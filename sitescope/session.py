@@ -31,22 +31,26 @@ def build_session(master: str | None = None, app_name: str = "sitescope", **conf
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, intermediate tables and stream state."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for staged tables and stream state: ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a fresh folder of its own (one per
+    application); on a cluster the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster job needs a shared folder for "
-                "checkpoints and intermediate tables"
+                "staged tables and stream state"
             )
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        key = spark.sparkContext.applicationId
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        root = _LOCAL_ROOTS[key]
     return root.rstrip("/")
 
 

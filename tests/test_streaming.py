@@ -82,3 +82,15 @@ def test_site_discovery_in_reverse_order(spark, sf):
         spark, table_path(sf, "fetched_resources"), lambda s, d: stream_discovery.discovery_stream(s, scans, d), parts=4, reverse=True
     )
     assert frames_equal(got, jobs.site_url_discovery(spark, sf))
+
+
+def test_stalled_tasks_and_progress_resume(spark, sf):
+    from sitescope.operators import events
+
+    source = table_path(sf, "audit_events")
+    scans = spark.read.parquet(table_path(sf, "scan_requests"))
+    got = two_runs(spark, source, lambda s, d: stream_events.stalled_tasks(s, scans, d), reverse=True)
+    assert frames_equal(got, events.stalled_tasks(spark.read.parquet(source), scans))
+    plan = write_table(AuditRun(spark, sf).plan, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/plan")
+    progress = two_runs(spark, source, lambda s, d: stream_events.scan_progress(s, plan, d))
+    assert frames_equal(progress, events.scan_progress(spark.read.parquet(source), plan))
