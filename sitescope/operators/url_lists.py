@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sitescope.functions.csvline import csv_first_field
 from sitescope.functions.text import strip_ws
@@ -51,8 +50,10 @@ def missing_list_scans(scan_requests: DataFrame, url_list_lines: DataFrame) -> D
 def url_list_quarantine(url_list_lines: DataFrame) -> DataFrame:
     """Lines that cannot become auditable targets, with the first reason that applies."""
     fields = list_fields(url_list_lines)
-    first_seen = Window.partitionBy("file_path", "first_field").orderBy("line_number")
-    fields = fields.withColumn("_first_line", F.min("line_number").over(first_seen.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    # First line of each distinct field: a partial aggregate, so a URL repeated throughout a
+    # file is reduced map-side instead of being gathered in one task.
+    first_seen = fields.groupBy("file_path", "first_field").agg(F.min("line_number").alias("_first_line"))
+    fields = fields.join(first_seen, ["file_path", "first_field"], "inner")
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     reason = (
         F.when(F.col("first_field") == F.lit(""), F.lit("blank"))
