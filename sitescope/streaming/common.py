@@ -27,14 +27,37 @@ def table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
 
 
 class UpsertLog:
-    """A keyed table stored as per-batch updates; the latest update of a key wins."""
+    """A keyed table stored as per-batch updates; the latest update of a key wins.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    With ``bucket_column`` the updates are also stored by a hash bucket of that column, so a
+    reader that needs only some of its values (say, the scans a batch touched) reads only
+    their buckets.
+    """
+
+    BUCKETS = 64
+
+    def __init__(self, path: str, keys: Sequence[str], bucket_column: str | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.bucket_column = bucket_column
+
+    def bucket_of(self, column: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.BUCKETS))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        target = f"{self.path}/batch={batch_id}"
+        if self.bucket_column:
+            bucketed = rows.withColumn("bucket", self.bucket_of(F.col(self.bucket_column)))
+            bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+        else:
+            rows.write.mode("overwrite").parquet(target)
+
+    def read_for(self, spark: SparkSession, values: DataFrame) -> DataFrame:
+        """Latest rows whose bucket column is among ``values`` (a one-column DataFrame)."""
+        column = values.columns[0]
+        buckets = [r[0] for r in values.select(self.bucket_of(F.col(column))).distinct().collect()]
+        log = spark.read.parquet(self.path).filter(F.col("bucket").isin(buckets))
+        return self._latest(log.join(values.withColumnRenamed(column, self.bucket_column), self.bucket_column, "left_semi"))
 
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
@@ -46,8 +69,10 @@ class UpsertLog:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        payload = [c for c in log.columns if c not in self.keys and c != "batch"]
+        return self._latest(spark.read.parquet(self.path))
+
+    def _latest(self, log: DataFrame) -> DataFrame:
+        payload = [c for c in log.columns if c not in self.keys and c not in ("batch", "bucket")]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), "batch").alias("_r"))
         return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
 

@@ -33,9 +33,8 @@ def discovery_stream(responses: DataFrame, scan_requests: DataFrame, out_dir: st
     targets_path = f"{out_dir}/targets"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("scan_bucket", scan_bucket(F.col("scan_id"))).write.mode("overwrite").partitionBy("scan_bucket").parquet(
-            f"{received_path}/batch={batch_id}"
-        )
+        bucketed = batch.withColumn("scan_bucket", scan_bucket(F.col("scan_id")))
+        bucketed.repartition("scan_bucket").write.mode("overwrite").partitionBy("scan_bucket").parquet(f"{received_path}/batch={batch_id}")
         touched = batch.select("scan_id").distinct().withColumn("seen_in", F.lit(batch_id))
         buckets = [r[0] for r in touched.select(scan_bucket(F.col("scan_id"))).distinct().collect()]
         received = spark.read.parquet(received_path).filter(F.col("scan_bucket").isin(buckets)).drop("batch", "scan_bucket")

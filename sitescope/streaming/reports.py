@@ -57,13 +57,13 @@ def mode_averages_stream(files: DataFrame, plan: DataFrame, out_dir: str) -> Dat
     payload = [c for c in typed.columns if c not in reports.TASK_KEY]
     newest = typed.groupBy(*reports.TASK_KEY).agg(F.max_by(F.struct(*payload), "modified_at").alias("_r"))
     newest = newest.select(*reports.TASK_KEY, "_r.*")
-    tasks = UpsertLog(f"{out_dir}/tasks", reports.TASK_KEY)
+    tasks = UpsertLog(f"{out_dir}/tasks", reports.TASK_KEY, bucket_column="scan_id")
     averages = UpsertLog(f"{out_dir}/averages", ["scan_id", "mode"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tasks.write(batch, batch_id)
         touched = batch.select("scan_id").distinct()
-        current = tasks.read(spark).join(touched, "scan_id", "left_semi").filter(F.col("reason").isNull())
+        current = tasks.read_for(spark, touched).filter(F.col("reason").isNull())
         avg = summary.mode_averages(current)
         pairs = touched.select("scan_id", F.explode(F.array(F.lit("desktop"), F.lit("mobile"))).alias("mode"))
         rows = pairs.join(avg, ["scan_id", "mode"], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0).cast("bigint")))
