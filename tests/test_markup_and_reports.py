@@ -7,6 +7,7 @@ from sitescope.operators import reports
 
 
 def test_url_set_entries(spark):
+    # A made-up sitemap for the test; its last entry is cut off on purpose.
     body = (
         '<?xml version="1.0"?>\n<urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9" xmlns:image="x">'
         "<url><loc>http://a.test/p?x=1&amp;y=2</loc></url>"
@@ -30,6 +31,7 @@ def test_prefixed_url_set(spark):
 
 
 def test_index_children(spark):
+    # Made-up index bodies for the test; the second is cut off on purpose.
     good = '\n  <?xml version="1.0"?><sitemapindex xmlns="s"><sitemap><loc> http://a/x.xml </loc></sitemap><sitemap><loc/></sitemap></sitemapindex>'
     broken = "<sitemapindex><sitemap><loc>http://a/x.xml</loc></sitemap><sitemap><loc>http://a/z"
     df = spark.createDataFrame([(good,), (broken,)], "body string")

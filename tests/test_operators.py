@@ -75,6 +75,7 @@ def test_robots_and_fallback(spark):
         ("b", T0, "https://b.test", None, None, "/b", None, None, None, None),
         ("c", T0, "c.test", None, None, "/c", None, None, None, None),
     ])
+    # Made-up robots.txt responses for the test.
     fetched = spark.createDataFrame([
         (1, "a", "http://a.test/robots.txt", 200, T0, "User-agent: *\r\nSITEMAP: maps/1.xml\r\n  Sitemap: /ignored.xml\r\nsitemap: /s.xml # main\n"),
         (2, "b", "https://b.test/robots.txt", 200, T0, "Sitemap:"),
@@ -90,6 +91,7 @@ def test_robots_and_fallback(spark):
 def test_url_list_lines(spark):
     s = scans(spark, [("a", T0, None, None, "l.csv", "/a", 3, None, None, None), ("n", T0, None, None, "l.csv", "/n", -1, None, None, None),
                       ("m", T0, None, None, "missing.csv", "/m", None, None, None, None)])
+    # Made-up list lines for the test, with a byte-order mark, padding and a quoted comma.
     lines = spark.createDataFrame([
         ("l.csv", 1, "﻿url,owner"), ("l.csv", 2, "  https://a.test/1\t,x"), ("l.csv", 3, ""), ("l.csv", 4, ",z"),
         ("l.csv", 5, '"https://a.test/2,b",c'), ("l.csv", 6, "https://a.test/1"), ("l.csv", 7, "https://a.test/3"),
