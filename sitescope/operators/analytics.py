@@ -198,8 +198,12 @@ def sitemap_diff(scan_requests: DataFrame, urls: DataFrame) -> DataFrame:
     return added.select(*cols).unionByName(removed.select(*cols))
 
 
-def approx_metric_percentiles(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 75th and 95th percentiles of paint, blocking and shift per domain."""
+def approx_metric_percentiles(metrics: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate 50th, 75th and 95th percentiles of paint, blocking and shift per domain.
+
+    Each value is one of the group's own values; with ``accuracy`` 1000 its rank is within
+    0.1% of the group size of the exact rank, and each group's summary stays bounded.
+    """
     qs = F.array(F.lit(0.5), F.lit(0.75), F.lit(0.95))
     measures = (("lcp", "largest_contentful_paint"), ("tbt", "total_blocking_time"), ("cls", "cumulative_layout_shift"))
     aggs = [F.count(F.lit(1)).alias("n_rows")]
