@@ -43,7 +43,7 @@ def site_scans(scan_requests: DataFrame) -> DataFrame:
 
 def robots_lines(scan_requests: DataFrame, fetched_resources: DataFrame) -> DataFrame:
     """Numbered lines of every usable robots.txt body of every site scan."""
-    scans = broadcast_if_small(site_scans(scan_requests).select("scan_id", "base", F.col("robots_url").alias("url")))
+    scans = broadcast_if_small(site_scans(scan_requests).select("scan_id", "base", F.col("robots_url").alias("url")), bound=scan_requests)
     bodies = usable(fetched_resources).select("scan_id", "url", "body").join(scans, ["scan_id", "url"], "inner").distinct()
     return bodies.select(
         "scan_id", "url", "base", F.posexplode(F.split("body", LINE_BREAK, -1)).alias("line_index", "line")

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows (counted first)."""
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``bound`` is a table that ``df`` is derived from row by row (a filter or projection of
+    it); counting it instead, often from file metadata alone, proves the same bound without
+    computing ``df``.
+    """
     if df.isStreaming:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = bound if bound is not None else df
+    if counted.count() <= max_rows:
         return F.broadcast(df)
     return df
