@@ -113,3 +113,25 @@ def test_average_rows_for_one_device(spark):
     assert rows["desktop-AVERAGE"].n_rows == 2 and abs(rows["desktop-AVERAGE"].performance_score - 0.6) < 1e-12
     assert rows["desktop-AVERAGE"].seo_score is None
     assert rows["mobile-AVERAGE"].n_rows == 0 and rows["mobile-AVERAGE"].performance_score is None
+
+
+def test_scan_labels(spark):
+    from sitescope.operators import targets
+
+    s = scans(spark, [
+        ("base", T0, "https://a.test:8080/x", "https://ignored.test/", None, "/1", None, None, None, None),
+        ("single", T0, None, " https://u:p@B.test/p ", None, "/2", None, None, None, None),
+        ("list", T0, "", None, "l.csv", "/3", None, None, None, None),
+        ("empty_list", T0, None, None, "none.csv", "/4", None, None, None, None),
+        ("nothing", T0, None, None, None, "/5", None, None, None, None),
+    ])
+    tgts = spark.createDataFrame(
+        [("single", 1, "https://u:p@B.test/p"), ("list", 1, "http://c.test/a"), ("list", 2, "http://d.test/b")],
+        "scan_id string, position long, target_url string",
+    )
+    got = {r.scan_id: (r.label, r.file_name) for r in targets.scan_label(s, tgts, at="2026-02-03 04:05:06").collect()}
+    assert got["base"] == ("https___a.test_8080_x", "https___a.test_8080_x-20260203_040506.csv")
+    assert got["single"][0] == "u_p@B.test"
+    assert got["list"][0] == "c.test"
+    assert got["empty_list"][0] == "bulk-scan"
+    assert got["nothing"][0] == "bulk-scan"
