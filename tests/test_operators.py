@@ -135,3 +135,24 @@ def test_scan_labels(spark):
     assert got["list"][0] == "c.test"
     assert got["empty_list"][0] == "bulk-scan"
     assert got["nothing"][0] == "bulk-scan"
+
+
+def test_summary_order(spark):
+    from sitescope.operators.reports import RESULT_COLUMNS
+
+    rows = [
+        ("s", 2, 1, "mobile"), ("s", 1, 2, "desktop"), ("s", 1, 1, "mobile"), ("s", 1, 1, "desktop"), ("s", 2, 1, "desktop"),
+        ("t", 1, 4, "desktop"),
+    ]
+    metrics = spark.createDataFrame(rows, "scan_id string, position long, run_iteration int, mode string")
+    for c in RESULT_COLUMNS:
+        if c not in metrics.columns:
+            metrics = metrics.withColumn(c, F.lit(0.5) if c.endswith(("score", "paint", "interactive", "index", "time", "shift", "total")) else F.lit("x"))
+    out = summary.scan_summary(summary.average_rows(summary.mode_averages(metrics)), metrics).orderBy("scan_id", "row_order").collect()
+    s_rows = [(r.row_order, r.section, r.mode, r.run_iteration) for r in out if r.scan_id == "s"]
+    assert s_rows == [
+        (1, 0, "desktop-AVERAGE", None), (2, 0, "mobile-AVERAGE", None),
+        (3, 1, "desktop", 1), (4, 1, "mobile", 1), (5, 1, "desktop", 2), (6, 1, "desktop", 1), (7, 1, "mobile", 1),
+    ]
+    t_rows = [(r.row_order, r.mode, r.n_rows) for r in out if r.scan_id == "t"]
+    assert t_rows == [(1, "desktop-AVERAGE", 1), (2, "mobile-AVERAGE", 0), (3, "desktop", None)]
