@@ -10,8 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.llm.near_duplicates import near_duplicate_classes
 from sitescope.llm.packing import pack_documents
 from sitescope.llm.prefix_bpe import decode_ids, encode_texts, read_ranks, token_digests
+from sitescope.llm.repeated_passages import remove_repeated_passages
 from sitescope.llm.token_files import read_token_files, write_token_files
 from sitescope.llm.top_products import integer_vectors, top_products
 from sitescope.session import fresh_path
@@ -30,6 +32,16 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates and whether it stands for the group."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has too."""
+    return remove_repeated_passages(table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut and packed into training sequences of 2048 tokens, with a checksum per piece."""
     packed = pack_documents(table(spark, data_dir, "documents"), vocabulary_path(WORD_TOKENIZER), PACK_END_ID)
