@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.llm.licence_rules import document_licences
+from sitescope.llm.line_quality import quality_verdicts
 from sitescope.llm.near_duplicates import near_duplicate_classes
 from sitescope.llm.packing import pack_documents
+from sitescope.llm.page_text import extract_pages
 from sitescope.llm.prefix_bpe import decode_ids, encode_texts, read_ranks, token_digests
 from sitescope.llm.repeated_passages import remove_repeated_passages
 from sitescope.llm.token_files import read_token_files, write_token_files
@@ -32,6 +35,11 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts and other furniture."""
+    return extract_pages(table(spark, data_dir, "pages"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates and whether it stands for the group."""
     return near_duplicate_classes(table(spark, data_dir, "documents"))
@@ -42,6 +50,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(table(spark, data_dir, "documents"))
 
 
+def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return document_licences(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of every document, and whether the quality rules keep it."""
+    return quality_verdicts(table(spark, data_dir, "documents")).drop("boilerplate")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut and packed into training sequences of 2048 tokens, with a checksum per piece."""
     packed = pack_documents(table(spark, data_dir, "documents"), vocabulary_path(WORD_TOKENIZER), PACK_END_ID)

@@ -132,3 +132,9 @@ def _mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
     labelled = buckets.join(components, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
     several = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     return labelled.join(several.select("band"), "band")
+
+
+def without_near_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
+    """``documents``, with all their columns, less those that another document stands for."""
+    dropped = near_duplicate_classes(documents, rule).where("NOT kept").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
