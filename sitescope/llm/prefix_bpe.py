@@ -140,15 +140,14 @@ def text_memo(vocabulary: Vocabulary) -> WordMemo:
     matches = regex.compile(SPLIT_PATTERN).findall
     stem = functools.lru_cache(50_000)(lambda start: PrefixEncoding(vocabulary, start))
 
-    @functools.lru_cache(200_000)
     def word_ids(word: str) -> list[int]:
         text = word.encode()
         return stem(text[:STEM_BYTES]).appended(text[STEM_BYTES:]).ids()
 
-    def encode(piece: str) -> list[int]:
-        return list(itertools.chain.from_iterable(map(word_ids, matches(piece))))
+    def encode(piece: str) -> Iterator[int]:
+        return itertools.chain.from_iterable(map(word_ids, matches(piece)))
 
-    return WordMemo(encode)
+    return WordMemo(encode, word_ids)
 
 
 _VOCABULARIES: dict[int, tuple[Vocabulary, WordMemo]] = {}

@@ -81,7 +81,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the shard files below ``path``: doc_id, start, n_tokens, ids (4 bytes each).
 
-    ``start`` counts the ids of all documents before it.
+    ``start`` counts the ids of all documents before it.  The totals of the shards are broadcast: one
+    row for some millions of ids.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 8")
 
@@ -110,7 +111,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     bases = heads.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     documents = files.select("path", "content").mapInArrow(run, "path string, doc_id bigint, place bigint, ids binary")
-    return documents.join(bases, "path").select(
+    return documents.join(F.broadcast(bases), "path").select(
         "doc_id",
         (F.col("base") + F.col("place")).alias("start"),
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

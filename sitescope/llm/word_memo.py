@@ -1,8 +1,8 @@
-"""Token ids of whole texts from a per-word encoder whose results are remembered.
+"""Token ids of whole texts from encoders of single words, whose results are remembered.
 
-The vocabularies used here split a text before merging, and a token never holds a space that
-follows a non-space character together with that character.  A text can therefore be cut at each
-such space and the pieces encoded on their own; natural text repeats most of them.
+The vocabularies used here split a text before merging: runs of letters, with the space before them,
+stand alone.  A text can therefore be cut at each space that follows a non-space character, and the
+pieces encoded on their own; natural text repeats most of them.
 """
 
 from __future__ import annotations
@@ -16,19 +16,35 @@ CUT = re.compile(r"(?<=\S)(?= )")
 
 
 class WordMemo(dict):
-    """Little-endian unsigned 32-bit ids by word; up to ``limit`` words are kept in memory."""
+    """Little-endian unsigned 32-bit ids by word, each word standing after ``prefix``.
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], limit: int = 400_000):
+    ``encode`` takes any string, ``encode_letters`` one that is a run of letters after ``prefix``.
+    Up to ``limit`` words are kept in memory.
+    """
+
+    def __init__(self, encode: Callable[[str], Iterable[int]], encode_letters: Callable[[str], Iterable[int]], prefix: str = " ", limit: int = 700_000):
         super().__init__()
-        self._encode = encode
-        self._limit = limit
+        self._encode, self._encode_letters = encode, encode_letters
+        self._prefix, self._limit = prefix, limit
+        self.unspaced = WordMemo(encode, encode_letters, "", limit // 10) if prefix else self
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode_piece(" " + word)
+        ids = self._ids(word)
         if len(self) < self._limit:
             self[word] = ids
         return ids
 
+    def _ids(self, word: str) -> bytes:
+        """Words often end with a mark or run into the next line; their parts are looked up."""
+        if word.isalpha():
+            return array("I", self._encode_letters(self._prefix + word)).tobytes()
+        if word[:-1].isalpha():
+            return self[word[:-1]] + self.unspaced[word[-1]] if len(word) > 1 else self.encode_piece(self._prefix + word)
+        before, line_feed, after = word.partition("\n")
+        if before and after and not before[-1].isspace() and not after[0].isspace():
+            return self[before] + self.unspaced[line_feed] + self.unspaced[after]
+        return self.encode_piece(self._prefix + word)
+
     def encode_piece(self, piece: str) -> bytes:
         return array("I", self._encode(piece)).tobytes()
 
@@ -47,14 +63,29 @@ class WordMemo(dict):
 _MEMOS: dict[str, WordMemo] = {}
 
 
+def byte_symbols() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, the others for characters from 256 on.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: chr(byte) for byte in plain} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
 def tokenizer_memo(path: str) -> WordMemo:
-    """The memo for a ``tokenizers`` vocabulary file, shared by all tasks of a Python worker.
+    """The memo for a byte-level ``tokenizers`` file, shared by all tasks of a Python worker.
 
-    Words are encoded without added special tokens.
+    Words are encoded without added special tokens.  Runs of letters need no further splitting and
+    go straight to the tokenizer's model.
     """
     if path not in _MEMOS:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        _MEMOS[path] = WordMemo(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+        tokenizer, symbols = Tokenizer.from_file(path), byte_symbols()
+        merge = tokenizer.model.tokenize
+        _MEMOS[path] = WordMemo(
+            lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids,
+            lambda word: [token.id for token in merge(word.encode().decode("latin-1").translate(symbols))],
+        )
     return _MEMOS[path]
