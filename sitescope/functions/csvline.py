@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.text import col_of
 
-_QUOTED = '^"((?:[^"]|"")*)"?([^,]*)'
+# Stands for a doubled quote while the field is matched; Unicode never assigns this code point.
+_TWO_QUOTES = "\ufdd0"
+_QUOTED = '^([^"]*)"?([^,]*)'
 
 
 def csv_first_field(line: Column | str) -> Column:
     c = col_of(line)
-    quoted = F.concat(F.replace(F.regexp_extract(c, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(c, _QUOTED, 2))
+    rest = F.replace(F.substr(c, F.lit(2)), F.lit('""'), F.lit(_TWO_QUOTES))
+    quoted = F.concat(
+        F.replace(F.regexp_extract(rest, _QUOTED, 1), F.lit(_TWO_QUOTES), F.lit('"')),
+        F.replace(F.regexp_extract(rest, _QUOTED, 2), F.lit(_TWO_QUOTES), F.lit('""')),
+    )
     return F.when(c.startswith('"'), quoted).otherwise(F.regexp_extract(c, "^[^,]*", 0))

@@ -51,7 +51,8 @@ def url_set_locations(body: Column | str) -> Column:
     The loc must be a child with the url element's own prefix, so '<image:loc>' inside an
     image block is not taken.  Entries without a loc, or with an empty one, give nothing.
     """
-    elements = F.regexp_extract_all(col_of(body), F.lit(_URL_ELEMENT), F.lit(0))
+    visible = F.regexp_replace(col_of(body), "(?s)<!--.*?-->", "")
+    elements = F.regexp_extract_all(visible, F.lit(_URL_ELEMENT), F.lit(0))
 
     def loc_of(element: Column) -> Column:
         prefix = F.regexp_extract(element, f"^<({_PREFIX})url", 1)
@@ -67,11 +68,15 @@ def url_set_locations(body: Column | str) -> Column:
     return F.filter(locs, lambda s: s != F.lit(""))
 
 
-INDEX_SCHEMA = "sitemap array<struct<loc: string>>"
+INDEX_SCHEMA = "sitemap array<struct<loc: string>>, _corrupt_record string"
+# An index ends with its root's closing tag; only comments may follow.
+_INDEX_END = f"(?s)</{_PREFIX}sitemapindex\\s*>\\s*(?:<!--.*?-->\\s*)*\\z"
 
 
 def index_child_locations(body: Column | str) -> Column:
     """Array of the stripped loc texts of the sitemap children of a well-formed index body."""
-    parsed = F.from_xml(strip_ws(body), F.lit(INDEX_SCHEMA), {"ignoreNamespace": "true"})
-    locs = F.transform(parsed.getField("sitemap"), lambda s: strip_ws(s.getField("loc")))
+    text = strip_ws(body)
+    parsed = F.from_xml(text, F.lit(INDEX_SCHEMA), {"ignoreNamespace": "true", "columnNameOfCorruptRecord": "_corrupt_record"})
+    sound = parsed.getField("_corrupt_record").isNull() & text.rlike(_INDEX_END)
+    locs = F.transform(F.when(sound, parsed.getField("sitemap")), lambda s: strip_ws(s.getField("loc")))
     return F.filter(locs, lambda s: s.isNotNull() & (s != F.lit("")))

@@ -47,8 +47,13 @@ MEASURES = (
 
 
 def parse_body(body: Column) -> Column:
-    """Variant of a body that is valid JSON, else NULL."""
-    return F.try_parse_json(body)
+    """Variant of a body that is one valid JSON value, else NULL.
+
+    The parser ignores text after a value, so the body is read as the first of two elements.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    alone = F.try_variant_get(pair, F.lit("$[1]"), "variant").isNotNull() & F.try_variant_get(pair, F.lit("$[2]"), "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, F.lit("$[0]"), "variant"))
 
 
 def reject_reason(body: Column, parsed: Column) -> Column:

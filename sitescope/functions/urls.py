@@ -69,7 +69,7 @@ def site_host(base_url: Column | str) -> Column:
 
 
 def remove_dot_segments(path: Column) -> Column:
-    """RFC 3986 section 5.2.4 on an absolute path, with higher-order array functions."""
+    """RFC 3986 section 5.2.4 with higher-order array functions; a path without a root stays as it is."""
     segs = F.split(path, "/", -1)
     body = F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(0)))
     stack = F.aggregate(
@@ -82,7 +82,7 @@ def remove_dot_segments(path: Column) -> Column:
     joined = F.concat(F.lit("/"), F.array_join(stack, "/"))
     last = F.element_at(segs, -1)
     trailing = (last == F.lit(".")) | (last == F.lit(".."))
-    return F.when(path == F.lit(""), path).when(
+    return F.when(~path.startswith("/"), path).when(
         trailing & ~joined.endswith("/"), F.concat(joined, F.lit("/"))
     ).otherwise(joined)
 
@@ -152,13 +152,14 @@ def with_resolved(df, base: str, ref: str, out: str):
 
 
 def normal_form(url: Column | str) -> Column:
-    """Likely-same-page form: scheme lower-cased with http counted as https, host lower-cased,
-    fragment removed, trailing '/' of the path removed; query and path case kept."""
+    """Likely-same-page form: scheme lower-cased with http counted as https, host lower-cased (user
+    information is not), fragment removed, trailing '/' of the path removed; query and path case kept."""
     u = col_of(url)
     scheme = F.lower(F.regexp_extract(u, _URI, 2))
     scheme = F.when(scheme == F.lit("http"), F.lit("https")).otherwise(scheme)
     auth_def = F.regexp_extract(u, _URI, 3) != F.lit("")
-    auth = F.lower(F.regexp_extract(u, _URI, 4))
+    written = F.regexp_extract(u, _URI, 4)
+    auth = F.concat(F.regexp_extract(written, "^(.*@)?", 0), F.lower(F.regexp_extract(written, "[^@]*\\z", 0)))
     path = F.regexp_replace(F.regexp_extract(u, _URI, 5), "/+\\z", "")
     query_def = F.regexp_extract(u, _URI, 6) != F.lit("")
     query = F.regexp_extract(u, _URI, 7)

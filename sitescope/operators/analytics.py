@@ -261,9 +261,17 @@ def timing_anomalies(metrics: DataFrame, threshold: float = 3.5) -> DataFrame:
     return out.select("scan_id", "position", "run_iteration", "mode", "domain", "lcp", "median", "mad", "z")
 
 
+_ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+
+
 def fetch_day_trend(metrics: DataFrame) -> DataFrame:
-    """Daily mean performance and paint time per domain and device, by UTC fetch date."""
-    instant = F.try_to_timestamp(F.col("fetch_time"))
+    """Daily mean performance and paint time per domain and device, by UTC fetch date.
+
+    Only full ISO 8601 instants count; one without a zone is in UTC.
+    """
+    text = F.col("fetch_time")
+    written = F.when(text.rlike(_ISO_TIME + "(Z|[+-][0-9]{2}:?[0-9]{2})\\z"), text).when(text.rlike(_ISO_TIME + "\\z"), F.concat(text, F.lit("Z")))
+    instant = F.try_to_timestamp(written)
     utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
     rows = with_domain(metrics).withColumn("fetch_date", F.to_date(utc_wall)).filter(F.col("fetch_date").isNotNull())
     return rows.groupBy("domain", "mode", "fetch_date").agg(

@@ -56,20 +56,6 @@ def report_file_rows(report_files: DataFrame) -> DataFrame:
     return parts.withColumn("mode", F.regexp_extract("report_key", _REPORT_NAME, 1))
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing is the costly step; a large input already arrives in many splits and is parsed
-    where it is read, but a single small file would be parsed by one or two tasks.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
 def report_file_index(report_files: DataFrame) -> DataFrame:
     """One row per report path: its parts and the latest stored version's time and size."""
     rows = report_file_rows(report_files.select("path", "modified_at", "size_bytes"))
@@ -112,9 +98,11 @@ def drift_columns(parsed: F.Column) -> list[F.Column]:
 def parse_reports(report_files: DataFrame, with_drift: bool = False, extra: tuple = ()) -> DataFrame:
     """Every stored report version parsed once: path parts, reject reason and fixed fields.
 
-    ``extra`` holds functions of the parsed variant returning further named columns.
+    ``extra`` holds functions of the parsed variant returning further named columns.  Of a repeated
+    key in a report the last value counts.
     """
-    rows = spread_small_input(report_file_rows(report_files))
+    report_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows = report_file_rows(report_files)
     with_variant = rows.select(*INDEX_KEYS, "modified_at", "body", parse_body(F.col("body")).alias("_v"))
     cols = [*INDEX_KEYS, "modified_at", reject_reason(F.col("body"), F.col("_v")).alias("reason"), *report_field_columns(F.col("_v"))]
     if with_drift:
@@ -160,9 +148,21 @@ def audit_missing(plan: DataFrame, index: DataFrame, audit_events: DataFrame) ->
     return missing.select("scan_id", "position", "run_iteration", "mode", "target_url", "report_path", reason.alias("reason"))
 
 
+def planned_versions(plan: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Stored files that are the latest version of a planned report."""
+    if report_files.isStreaming:
+        return report_files
+    newest = report_files.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    wanted = newest.join(plan.select(F.col("report_path").alias("path")), "path", "left_semi")
+    return report_files.join(wanted, ["path", "modified_at"], "left_semi")
+
+
 def matched_reports(plan: DataFrame, report_files: DataFrame, with_drift: bool = False, extra: tuple = ()) -> DataFrame:
-    """Planned tasks joined to the parsed latest version of their report file."""
-    latest = latest_versions(parse_reports(report_files, with_drift, extra))
+    """Planned tasks joined to the parsed latest version of their report file.
+
+    The versions to read are found on paths and times alone, so no other body is parsed.
+    """
+    latest = latest_versions(parse_reports(planned_versions(plan, report_files), with_drift, extra))
     latest = latest.withColumnRenamed("path", "report_path").drop("run_iteration", "mode")
     return plan.select("scan_id", "position", "run_iteration", "mode", "target_url", "report_path").join(latest, "report_path", "inner")
 
@@ -178,14 +178,18 @@ def report_rejects_from(matched: DataFrame) -> DataFrame:
 
 
 def numeric_from(matched: DataFrame) -> DataFrame:
-    """Result columns typed as numbers; display texts parsed by the digit-and-dot rule."""
-    readable = matched.filter(F.col("reason").isNull())
+    """Result columns of readable reports typed as numbers."""
+    return typed_reports(matched.filter(F.col("reason").isNull()))
+
+
+def typed_reports(matched: DataFrame, *more: str) -> DataFrame:
+    """Result columns typed as numbers, display texts by the digit-and-dot rule; ``more`` columns stay."""
     parsed = [display_value(F.col(text)).alias(measure) for text, measure, _ in AUDIT_FIELDS]
     scores = [F.col(name) for name, _ in CATEGORY_FIELDS]
     texts = [F.col(name) for name, _ in TEXT_FIELDS]
-    return readable.select(
+    return matched.select(
         "scan_id", "position", "run_iteration", "mode", "target_url", "report_path",
-        *texts, *scores, *parsed, F.col("timing_total"),
+        *texts, *scores, *parsed, F.col("timing_total"), *more,
     )
 
 

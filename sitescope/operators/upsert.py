@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from sitescope.operators.reports import METRICS_COLUMNS, TASK_KEY
 
 
-def merge_metrics(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_metrics(current: DataFrame | None, batch: DataFrame, rejected: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of matched reports into the metrics table keyed by task.
 
     ``batch`` rows carry the metrics columns, ``modified_at`` and ``reason`` (NULL when
     readable).  Per key the newer file wins; a key whose newest file is unreadable leaves the
-    table and is returned among the rejects.  Returns (metrics, rejects).
+    table and is returned among the rejects.  Returns (metrics, rejects); both go into the next
+    merge, so that an older file arriving later doesn't bring back what a newer one rejected.
     """
     keep = [*METRICS_COLUMNS, "modified_at", "reason"]
     incoming = batch.select(*keep)
     if current is not None:
         incoming = incoming.unionByName(current.select(*METRICS_COLUMNS, "modified_at").withColumn("reason", F.lit(None).cast("string")))
+    if rejected is not None:
+        incoming = incoming.unionByName(rejected.select(*TASK_KEY, "report_path", "reason", "modified_at"), allowMissingColumns=True)
     newest = incoming.groupBy(*TASK_KEY).agg(F.max_by(F.struct(*[c for c in keep if c not in TASK_KEY]), "modified_at").alias("_r"))
     merged = newest.select(*TASK_KEY, "_r.*")
     table = merged.filter(F.col("reason").isNull()).select(*METRICS_COLUMNS, "modified_at")

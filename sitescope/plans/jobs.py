@@ -412,15 +412,13 @@ def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = files.write_table(run.plan, fresh_path(spark, "audit-matrix"))
     months = [r[0] for r in report_files.select(F.date_trunc("month", "modified_at").alias("m")).distinct().orderBy("m").collect()]
     table_dir = fresh_path(spark, "metrics-table")
-    current = None
+    current = rejected = None
     for i, month in enumerate(months):
-        batch_files = report_files.filter(F.date_trunc("month", "modified_at") == F.lit(month))
-        matched = reports.matched_reports(plan, batch_files)
-        batch = reports.numeric_from(matched.withColumn("reason", F.lit(None).cast("string"))).join(
-            matched.select(*reports.TASK_KEY, "modified_at", "reason"), list(reports.TASK_KEY), "inner"
-        )
-        table, _ = upsert.merge_metrics(current, batch)
+        batch_files = report_files.filter((F.col("modified_at") >= month) & (F.col("modified_at") < F.lit(month) + F.expr("INTERVAL 1 MONTH")))
+        batch = reports.typed_reports(reports.matched_reports(plan, batch_files), "modified_at", "reason")
+        table, rejects = upsert.merge_metrics(current, files.write_table(batch, f"{table_dir}/batch{i}"), rejected)
         current = files.write_table(table, f"{table_dir}/v{i}")
+        rejected = files.write_table(rejects, f"{table_dir}/rejected{i}")
     if current is None:
         return run.metrics.withColumn("modified_at", F.lit(None).cast("timestamp_ntz")).limit(0)
     return current

@@ -70,17 +70,23 @@ def summary_csv_export(summary: DataFrame, labels: DataFrame, out_dir: str) -> D
         .option("header", "true")
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(staging)
     )
     counts = summary.groupBy("scan_id").agg(F.count(F.lit(1)).alias("rows"))
     written = counts.join(labels.select("scan_id", "file_name"), "scan_id", "inner")
     fs, _, jvm = _hadoop_fs(spark, staging)
+    unescaped = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    folders = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.isDirectory()]
+    folder_of = {unescaped(folder.getName().removeprefix("scan_id=")): folder for folder in folders}
     for scan_id, file_name in written.select("scan_id", "file_name").toLocalIterator():
-        part_dir = jvm.org.apache.hadoop.fs.Path(f"{staging}/scan_id={scan_id}")
+        part_dir = folder_of[scan_id]
         parts = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")]
         target_dir = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{scan_id}")
         fs.mkdirs(target_dir)
-        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target_dir, file_name))
+        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{scan_id}/{file_name}"))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return written.select("scan_id", "file_name", "rows")
 

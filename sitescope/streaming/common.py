@@ -14,11 +14,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files of ``folder`` matching ``file_glob`` as a stream of arriving files."""
+    """Read the Parquet files of ``folder`` matching ``file_glob`` as a stream of arriving files.
+
+    If ``file_glob`` names a folder of part files, these are the stream.
+    """
     folder = folder.rstrip("/")
+    if "*" not in file_glob and is_folder(spark, f"{folder}/{file_glob}"):
+        folder, file_glob = f"{folder}/{file_glob}", "*.parquet"
     schema = spark.read.parquet(f"{folder}/{file_glob}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -40,12 +52,14 @@ class UpsertLog:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.bucket_column = bucket_column
+        self.schema: StructType | None = None
 
     def bucket_of(self, column: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(column), F.lit(self.BUCKETS))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch={batch_id}"
+        self.schema = rows.schema
         if self.bucket_column:
             bucketed = rows.withColumn("bucket", self.bucket_of(F.col(self.bucket_column)))
             bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
@@ -56,7 +70,7 @@ class UpsertLog:
         """Latest rows whose bucket column is among ``values`` (a one-column DataFrame)."""
         column = values.columns[0]
         buckets = [r[0] for r in values.select(self.bucket_of(F.col(column))).distinct().collect()]
-        log = spark.read.parquet(self.path).filter(F.col("bucket").isin(buckets))
+        log = self._stored(spark).filter(F.col("bucket").isin(buckets))
         return self._latest(log.join(values.withColumnRenamed(column, self.bucket_column), self.bucket_column, "left_semi"))
 
     def exists(self, spark: SparkSession) -> bool:
@@ -69,7 +83,16 @@ class UpsertLog:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        return self._latest(spark.read.parquet(self.path))
+        return self._latest(self._stored(spark))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """All updates; batches without rows leave no file to take the columns from."""
+        if self.schema is None:
+            return spark.read.parquet(self.path)
+        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
+        if self.bucket_column:
+            schema = schema.add("bucket", LongType())
+        return spark.read.schema(schema).parquet(self.path)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         payload = [c for c in log.columns if c not in self.keys and c not in ("batch", "bucket")]
