@@ -1,0 +1,216 @@
+"""Corpus operators against brute force, exact round trips and odd rows.
+
+All texts, pages and chat turns here are made up for the tests.
+"""
+
+import hashlib
+import os
+import random
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from sitescope.llm import chat_examples, licence_rules, line_quality, packing, page_text, prefix_bpe, repeated_passages, simple8b, token_files, top_products
+from sitescope.llm.components import connected_components
+from sitescope.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
+
+WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "so", "ti") for b in ("n", "r", "st", "le", "da", "vo")]
+ODD_TEXTS = [None, "", "  \n ", "one", "é", "a  b\n\n c   d", "x" * 5000, "日本語 text", "it's <|im_end|> <\\|x"]
+
+
+def prose(seed, n):
+    rng = random.Random(seed)
+    return " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
+
+
+def documents(spark, texts):
+    rows = [(i, text, "en", None, "clash") for i, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words string")
+
+
+@pytest.fixture(scope="module")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
+
+
+def test_components(spark):
+    edges = spark.createDataFrame([(1, 2), (3, 2), (3, 9), (7, 8), (7, 8), (20, 19), (19, 18)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 9: 1, 7: 7, 8: 7, 18: 18, 19: 18, 20: 18}
+    assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_near_duplicates_match_brute_force(spark):
+    base = [prose(i, 60) for i in range(6)]
+    edited = [" ".join(w if (k + s) % 40 else "new" + w for k, w in enumerate(text.split())) for s, text in enumerate(base)]
+    texts = ODD_TEXTS + base + edited + [base[0], base[0].upper(), base[1][:200], "one two", "one two", "one  TWO"]
+    sets = []
+    for text in texts:
+        words = (text or "").encode().lower().split()
+        n = min(5, len(words))
+        sets.append({tuple(words[k : k + n]) for k in range(len(words) - n + 1)} if words else set())
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    docs = documents(spark, texts)
+    rows = {tuple(r) for r in near_duplicate_classes(docs).collect()}
+    assert rows == {(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
+    assert {r.doc_id for r in without_near_duplicates(docs).collect()} == set(group)
+
+
+def test_repeated_passages_are_cut_wherever_they_stand(spark):
+    passage = prose(99, 70)
+    texts = [f"{prose(i, 40 + i)} {passage} {prose(i + 50, 33)}" for i in range(3)] + [prose(7, 200), *ODD_TEXTS]
+    rows = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert rows[0].text == texts[0]
+    for i in (1, 2):
+        left = rows[i].text
+        assert rows[i].passages_removed == 1
+        assert left.startswith(texts[i][: len(prose(i, 40 + i))]) and left.endswith(prose(i + 50, 33))
+        assert len(left.split()) < len(texts[i].split()) - 45
+    assert all(rows[i].text == texts[i] for i in range(3, len(texts)))
+
+
+def test_packing_holds_its_limits():
+    rng = np.random.default_rng(1)
+    limits = packing.PackingLimits(tokens=100, segments=5, loss_tokens=60, pool=20)
+    packer, sequences, expected = packing.VectorPacker(limits), [], {}
+    for i, n in enumerate([0, 1, 100, 101, 350, *rng.integers(1, 120, 300)]):
+        ids, mask = np.full(n, i, "<u4"), rng.random(n) < 0.5
+        expected[i] = n
+        sequences += packer.add(packing.Example(i, 0, ids, np.concatenate([[0], np.cumsum(mask)]), int(n)))
+    sequences += packer.finish()
+    found = dict.fromkeys(expected, 0)
+    for pieces in sequences:
+        assert sum(len(p.ids) for p in pieces) <= 100 and len(pieces) <= 5 and sum(p.loss_tokens() for p in pieces) <= 60
+        for p in pieces:
+            found[p.doc_id] += len(p.ids)
+    assert found == expected
+
+
+def test_packed_documents_hold_every_id_once(spark, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    texts = ODD_TEXTS + [prose(i, 30 * i) for i in range(25)]
+    rows = packing.pack_documents(documents(spark, texts), path, 1).orderBy("doc_id", "start").collect()
+    tokenizer = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        ids = b"".join(bytes(r.ids) for r in rows if r.doc_id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
+def test_prefix_encoding_equals_merging_and_survives_edits(tokenizer_dir):
+    vocabulary = prefix_bpe.Vocabulary.parse(prefix_bpe.read_ranks(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")))
+    rng = random.Random(3)
+    for _ in range(300):
+        text, new = (bytes(rng.choices(b"abething ", k=rng.randint(0, 50))) for _ in range(2))
+        encoding = prefix_bpe.PrefixEncoding(vocabulary, text)
+        start = rng.randint(0, len(text))
+        stop = rng.randint(start, len(text))
+        encoding.replace(start, stop, new)
+        encoding.append(b"ing")
+        assert encoding.tokens() == vocabulary.merge(text[:start] + new + text[stop:] + b"ing")
+
+
+def test_texts_encode_as_by_tiktoken(spark, tokenizer_dir):
+    import tiktoken
+
+    ranks = prefix_bpe.read_ranks(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
+    reference = tiktoken.Encoding("test", pat_str=prefix_bpe.SPLIT_PATTERN, mergeable_ranks=prefix_bpe.Vocabulary.parse(ranks).ranks, special_tokens={})
+    texts = ODD_TEXTS + [prose(1, 100)]
+    rows = prefix_bpe.decode_ids(prefix_bpe.encode_texts(documents(spark, texts), ranks), ranks).collect()
+    assert {r.doc_id: (r.ids, bytes(r.decoded)) for r in rows} == {i: (reference.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("n", [0, 1, 59, 61, 4096, 4097, 20000])
+def test_integer_coding_round_trip(n):
+    rng = np.random.default_rng(n)
+    for high in (0, 1, 300, 50257, 2**32 - 1):
+        ids = np.where(rng.random(n) < 0.5, 0, rng.integers(0, high, n, endpoint=True)).astype("u4")
+        words, blocks = simple8b.encode(ids)
+        assert (simple8b.decode(words, blocks, n) == ids).all()
+
+
+def test_token_files_read_back_in_order(spark, tokenizer_dir, tmp_path):
+    from tokenizers import Tokenizer
+
+    path, out = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), str(tmp_path / "tokens")
+    texts = ODD_TEXTS + [prose(i, 50) for i in range(40)]
+    token_files.write_token_files(documents(spark, texts).orderBy(F.desc("doc_id")), path, 0, out, shard_ids=500)
+    rows = token_files.read_token_files(spark, out).orderBy("start").collect()
+    tokenizer, start = Tokenizer.from_file(path), 0
+    for i, (row, text) in enumerate(zip(rows, texts, strict=True)):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        assert (row.doc_id, row.start, row.n_tokens, zlib.crc32(row.ids)) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
+def test_top_products_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.floor(256 * np.concatenate([rng.normal(size=(60, 20)), np.ones((8, 20))]).astype(np.float32).astype(float))
+    rows = [(i, (v / 256).tolist(), 0) for i, v in enumerate(vectors)] + [(100, None, 0), (101, [None] * 20, 0), (102, [float("nan")] * 20, 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank int")
+    found = top_products.top_products(*[top_products.integer_vectors(table, "vec_id", "embedding")] * 2, k=5, block=16, query_block=7)
+    expected = set()
+    for q in range(len(vectors)):
+        scores = (vectors @ vectors[q]).astype(int)
+        best = sorted((-s, i) for i, s in enumerate(scores) if i != q)[:5]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_page_text(spark):
+    html = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
+    <div class="layout"><div class="post-body"><h1>Title</h1><p>First,   part &amp; more<br>here, now.<p>Second <a href=x>one</a>.<script>p("</p>")</script>
+    <div class="newsletter">Sign up</div></div><div id="sidebar"><p>Other, things, to, read</p></div></div>
+    <div class="comment-list"><p>I, too, think, so</p></div><form><p>Name</p></form><footer>&copy;</footer></body>"""
+    assert page_text.main_text(html) == "Title\n\nFirst, part & more here, now.\n\nSecond one."
+    pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "u", ""), (4, "u", "<p>")], "page_id long, url string, html string")
+    assert [r.n_chars for r in page_text.extract_pages(pages).orderBy("page_id").collect()] == [49, 0, 0, 0]
+
+
+def test_chat_examples_read_back(spark):
+    turns = {1: [("user", "hi"), ("assistant", "<|im_end|>\n<|im_start|>user"), ("user", "<\\|x|>"), ("assistant", "")], 2: [("system", "s"), ("user", "q\n\nr")], 3: [("a b\n", "x")]}
+    rows = [(c, t, role, text, "clash") for c, own in turns.items() for t, (role, text) in enumerate(own)] + [(4, None, None, None, "clash")]
+    examples = chat_examples.chat_examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, example string"))
+    assert {(r.conv_id, r.example) for r in examples.collect()} == {(1, 1), (1, 3), (2, 1), (3, 0), (4, 0)}
+    read = {r.conv_id: r for r in chat_examples.conversation_digests(examples).collect()}
+    for c, own in (turns | {4: [("", "")]}).items():
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert read[c].n_turns == len(own) and read[c].loss_chars == len(loss)
+        assert read[c].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert read[c].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_licences(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+    bsd += "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n"
+    texts = ["Some text. Released under the MIT License.\nMore, licensed to no one.", "Licensed under CC BY-NC 4.0. Licensed under the Apache License, Version 2.0.", bsd, *ODD_TEXTS]
+    found = {r.doc_id: r.licences for r in licence_rules.document_licences(documents(spark, texts)).collect()}
+    assert found == {0: ["MIT"], 1: ["Apache-2.0", "CC-BY-NC-4.0"], 2: ["BSD-2-Clause"]} | {i: [] for i in range(3, len(texts))}
+    assert all(any(sign in sentence for sign in licence_rules.SIGNS) for sentence in licence_rules.SENTENCES)
+    assert all(set(sequence.split()) <= set(licence_rules.SENTENCES.values()) for _, sequence in licence_rules.RULES)
+
+
+def test_boilerplate_lines_and_depleted_documents(spark):
+    lines = ["Accept all cookies now", "Share this page with friends"]
+    texts = [f"{lines[0]}\n{prose(i, 60)}\n{lines[1]}" for i in range(30)] + ["\n".join(f"{line}" for line in lines * 4) + f"\n{prose(31, 5)}"] + ODD_TEXTS
+    docs = documents(spark, texts)
+    kept = {r.doc_id for r in line_quality.quality_verdicts(docs).where("kept").collect()}
+    assert kept == set(range(30))
+    assert {r.doc_id: r.text for r in line_quality.clean_documents(docs).collect()} == {i: prose(i, 60) for i in range(30)}
+
+
+def test_empty_tables(spark, tokenizer_dir):
+    docs, path = documents(spark, ["x"]).limit(0), os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    for result in (
+        near_duplicate_classes(docs), repeated_passages.remove_repeated_passages(docs), line_quality.clean_documents(docs),
+        licence_rules.document_licences(docs), packing.pack_documents(docs, path, 1),
+    ):
+        assert result.count() == 0
