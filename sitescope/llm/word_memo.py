@@ -22,7 +22,7 @@ class WordMemo(dict):
     Up to ``limit`` words are kept in memory.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], encode_letters: Callable[[str], Iterable[int]], prefix: str = " ", limit: int = 700_000):
+    def __init__(self, encode: Callable[[str], Iterable[int]], encode_letters: Callable[[str], Iterable[int]], prefix: str = " ", limit: int = 400_000):
         super().__init__()
         self._encode, self._encode_letters = encode, encode_letters
         self._prefix, self._limit = prefix, limit
