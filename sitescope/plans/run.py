@@ -45,7 +45,8 @@ class AuditRun:
     @cached_property
     def matched(self) -> DataFrame:
         """Planned tasks with their parsed latest report, materialised once per run."""
-        return reliable_checkpoint(reports.matched_reports(self.plan, self.inputs.report_files))
+        plan = reliable_checkpoint(self.plan)  # read twice: to choose the files, and to match them
+        return reliable_checkpoint(reports.matched_reports(plan, self.inputs.report_files))
 
     @cached_property
     def metrics(self) -> DataFrame:
