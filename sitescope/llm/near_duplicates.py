@@ -4,7 +4,7 @@ Texts with the same shingles form a class and are compared as one.  Signatures a
 classes that share a band fall into one bucket.  A bucket proposes a star, its hub with each other
 member, so its pairs grow with its size, not with the square.  Where a bucket still holds several
 components after that, its members could be linked past the hub: small buckets are then compared in
-full, and larger ones get new hubs until no further link turns up.
+full, and larger ones get several new hubs at a time until no further link turns up.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ class NearDuplicateRule:
     bins: int = 128
     band_rows: int = 4
     small_bucket: int = 32
+    new_hubs: int = 32
 
 
 def shingle_features(documents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -116,8 +117,9 @@ def near_duplicate_classes(documents: DataFrame, rule: NearDuplicateRule = NearD
         components = connected_components(links)
         turn += 1
         mixed = _mixed_buckets(large, components)
-        hubs = mixed.groupBy("band").agg(F.min_by(F.struct("node", "n", "component"), F.xxhash64("node", F.lit(turn))).alias("other"))
-        pairs = mixed.join(hubs, "band").where((F.col("component") != F.col("other.component")) & alike)
+        drawn = F.xxhash64("node", F.lit(turn))
+        hubs = mixed.groupBy("band", F.pmod(drawn, F.lit(rule.new_hubs))).agg(F.min_by(F.struct("node", "n", "component"), drawn).alias("other"))
+        pairs = mixed.join(hubs.select("band", "other"), "band").where((F.col("component") != F.col("other.component")) & alike)
         found = confirmed(pairs.select(F.col("other.node").alias("a"), F.col("node").alias("b")), sets, rule.percent)
 
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
