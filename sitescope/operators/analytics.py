@@ -246,16 +246,17 @@ def metric_histogram(metrics: DataFrame, width: float = 0.5) -> DataFrame:
 def timing_anomalies(metrics: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Results whose largest contentful paint has a robust z-score beyond ``threshold``.
 
-    Median and median absolute deviation are exact per domain and device; Spark's exact
-    percentile keeps a count per distinct value, which stays small for display-rounded times.
+    Median and median absolute deviation are exact per domain and device.  They come from the
+    number of rows of each distinct value, so a site with very many results is counted in parallel.
     """
     rows = with_domain(metrics).filter(F.col("largest_contentful_paint").isNotNull()).select(
         "scan_id", "position", "run_iteration", "mode", "domain", F.col("largest_contentful_paint").alias("lcp")
     )
-    med = rows.groupBy("domain", "mode").agg(F.percentile("lcp", 0.5).alias("median"))
-    rows = rows.join(med, ["domain", "mode"], "inner")
-    mad = rows.groupBy("domain", "mode").agg(F.percentile(F.abs(F.col("lcp") - F.col("median")), 0.5).alias("mad"))
-    rows = rows.join(mad, ["domain", "mode"], "inner")
+    counts = rows.groupBy("domain", "mode", "lcp").agg(F.count("*").alias("n"))
+    med = counts.groupBy("domain", "mode").agg(F.percentile("lcp", 0.5, F.col("n")).alias("median"))
+    away = F.abs(F.col("lcp") - F.col("median"))
+    typical = counts.join(med, ["domain", "mode"]).groupBy("domain", "mode", "median").agg(F.percentile(away, 0.5, F.col("n")).alias("mad"))
+    rows = rows.join(typical, ["domain", "mode"])
     z = F.when(F.col("mad") != 0, (F.col("lcp") - F.col("median")) / (F.lit(1.4826) * F.col("mad")))
     out = rows.withColumn("z", z).filter(F.abs(F.col("z")) > F.lit(threshold))
     return out.select("scan_id", "position", "run_iteration", "mode", "domain", "lcp", "median", "mad", "z")

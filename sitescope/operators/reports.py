@@ -7,7 +7,7 @@ to planned tasks.  A report body is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions.display import display_value
@@ -64,13 +64,20 @@ def report_file_index(report_files: DataFrame) -> DataFrame:
     ).select(*INDEX_KEYS, "modified_at", "size_bytes")
 
 
-def report_dedup_latest(report_files: DataFrame) -> DataFrame:
-    """The latest stored version of every file path, with its number of versions."""
-    return report_files.groupBy("path").agg(
-        F.max("modified_at").alias("modified_at"),
-        F.max_by(F.struct("size_bytes", "body"), "modified_at").alias("_latest"),
-        F.count_distinct("modified_at").alias("versions"),
-    ).select("path", "modified_at", "_latest.size_bytes", "_latest.body", "versions")
+def report_dedup_latest(report_files: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    """The latest stored version of every file path (or of ``paths`` only), with its number of versions.
+
+    Versions are chosen on paths and times alone; only the chosen bodies are joined.
+    """
+    stored = report_files.select("path", "modified_at")
+    if paths is not None:
+        stored = stored.join(paths, "path", "left_semi")
+    newest = stored.groupBy("path").agg(F.max("modified_at").alias("_newest"), F.count_distinct("modified_at").alias("versions"))
+    newest = newest.withColumnRenamed("path", "_path")
+    chosen = F.col("path").eqNullSafe(F.col("_path")) & F.col("modified_at").eqNullSafe(F.col("_newest"))
+    repeat = F.row_number().over(Window.partitionBy("path").orderBy("size_bytes"))
+    latest = report_files.join(newest, chosen).withColumn("_repeat", repeat).filter(F.col("_repeat") == 1)
+    return latest.select("path", "modified_at", "size_bytes", "body", "versions")
 
 
 def drift_columns(parsed: F.Column) -> list[F.Column]:

@@ -22,9 +22,9 @@ from sitescope.operators import (
     upsert,
     url_lists,
 )
-from sitescope.plans.pipeline import run_all_scans
+from sitescope.plans.pipeline import run_all_scans, write_metrics, write_plan, write_summary, write_targets
 from sitescope.plans.run import AuditRun
-from sitescope.session import fresh_path
+from sitescope.session import fresh_path, reliable_checkpoint
 from sitescope.sinks import files
 from sitescope.sources.tables import AuditInputs
 
@@ -71,8 +71,9 @@ def url_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_url_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site scan's pages, written as a table."""
     i = AuditInputs(spark, data_dir)
-    return discovery.site_url_discovery(i.scan_requests, i.fetched_resources)
+    return files.write_table(discovery.site_url_discovery(i.scan_requests, i.fetched_resources), fresh_path(spark, "site-targets"))
 
 
 def sitemap_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +103,10 @@ def scan_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_list_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = AuditInputs(spark, data_dir)
-    return url_lists.url_list_targets(i.scan_requests, i.url_list_lines)
+    """Targets of list scans; scans whose file is missing go to ``missing_lists`` beside them."""
+    i, out = AuditInputs(spark, data_dir), fresh_path(spark, "list-targets")
+    files.write_table(url_lists.missing_list_scans(i.scan_requests, i.url_list_lines), f"{out}/missing_lists")
+    return files.write_table(url_lists.url_list_targets(i.scan_requests, i.url_list_lines), f"{out}/targets")
 
 
 def url_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +114,8 @@ def url_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AuditRun(spark, data_dir).targets
+    """The written targets table; rejected scans go to a table beside it, with the reason."""
+    return write_targets(AuditRun(spark, data_dir), fresh_path(spark, "audit"))["targets"]
 
 
 def url_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,8 @@ def next_run_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_planning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AuditRun(spark, data_dir).plan
+    """The written audit matrix."""
+    return write_plan(AuditRun(spark, data_dir), fresh_path(spark, "audit"))["audit_matrix"]
 
 
 def report_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +210,8 @@ def numeric_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AuditRun(spark, data_dir).metrics
+    """The written metrics table; unreadable reports go to a table beside it, with the reason."""
+    return write_metrics(AuditRun(spark, data_dir), fresh_path(spark, "audit"))["metrics"]
 
 
 def report_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +235,8 @@ def average_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AuditRun(spark, data_dir).summary
+    """The written summary table."""
+    return write_summary(AuditRun(spark, data_dir), fresh_path(spark, "audit"))["summary"]
 
 
 def summary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,8 +399,10 @@ def summary_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_input(run: AuditRun) -> DataFrame:
     """Latest stored version of each planned report path, body unparsed (corrupt included)."""
-    latest = reports.report_dedup_latest(run.inputs.report_files).select(F.col("path").alias("report_path"), "modified_at", "body")
-    tasks = run.plan.groupBy("scan_id", "report_path").agg(
+    plan = reliable_checkpoint(run.plan)  # read twice: to choose the files, and to name their tasks
+    latest = reports.report_dedup_latest(run.inputs.report_files, plan.select(F.col("report_path").alias("path")))
+    latest = latest.select(F.col("path").alias("report_path"), "modified_at", "body")
+    tasks = plan.groupBy("scan_id", "report_path").agg(
         F.max_by(F.struct("run_iteration", "mode", "report_key", "target_url"), "position").alias("_t")
     )
     return tasks.join(latest, "report_path", "inner").select(

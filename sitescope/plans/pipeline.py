@@ -1,48 +1,55 @@
-"""The end-to-end job: every scan from stored inputs to its summary, in one Spark job.
+"""Jobs that write an audit's tables below an output folder.
 
-Intermediate tables are written below an output folder so that each stage is restartable
-and later stages read materialised data instead of recomputing the discovery:
+Each step writes its own tables and those of the steps before it:
 
-    targets/        audit targets of all scans           (target_selection)
-    rejected_scans/ scans without targets, with reason
-    audit_matrix/   planned tasks with report paths     (audit_planning)
-    metrics/        typed metrics of readable reports   (report_ingest)
-    report_rejects/ unreadable reports with reason
-    summary/        average rows and result rows        (scan_summary)
+    targets/         audit targets of all scans          (target_selection)
+    rejected_scans/  scans without targets, with reason
+    audit_matrix/    planned tasks with report paths     (audit_planning)
+    matched_reports/ planned tasks with their parsed report
+    metrics/         typed metrics of readable reports   (report_ingest)
+    report_rejects/  unreadable reports with reason
+    summary/         average rows and result rows        (scan_summary)
 
-Every table is written with mode 'overwrite', so running the job again on the same inputs
-leaves exactly the same rows.  Problems of one scan never stop the others: they show up in
-``rejected_scans`` and ``report_rejects``.
+Later steps read the written tables, so nothing is computed twice.  Every run takes a new folder:
+an existing table is never replaced, and the same inputs give the same rows.  Problems of one scan
+never stop the others: they show up in ``rejected_scans`` and ``report_rejects``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitescope.operators import reports, summary, targets
+from sitescope.operators import reports, targets
 from sitescope.plans.run import AuditRun
 from sitescope.sinks.files import write_table
 
 
+def write_targets(run: AuditRun, out: str) -> dict[str, DataFrame]:
+    run.targets = write_table(run.targets, f"{out}/targets")
+    rejected = write_table(targets.rejected_scans(run.scans, run.inputs.url_list_lines), f"{out}/rejected_scans")
+    return {"targets": run.targets, "rejected_scans": rejected}
+
+
+def write_plan(run: AuditRun, out: str) -> dict[str, DataFrame]:
+    tables = write_targets(run, out)
+    run.plan = write_table(run.plan, f"{out}/audit_matrix")
+    return tables | {"audit_matrix": run.plan}
+
+
+def write_metrics(run: AuditRun, out: str) -> dict[str, DataFrame]:
+    tables = write_plan(run, out)
+    run.matched = write_table(reports.matched_reports(run.plan, run.inputs.report_files), f"{out}/matched_reports")
+    run.metrics = write_table(run.metrics, f"{out}/metrics")
+    rejects = write_table(reports.report_rejects_from(run.matched), f"{out}/report_rejects")
+    return tables | {"metrics": run.metrics, "report_rejects": rejects}
+
+
+def write_summary(run: AuditRun, out: str) -> dict[str, DataFrame]:
+    tables = write_metrics(run, out)
+    run.summary = write_table(run.summary, f"{out}/summary")
+    return tables | {"summary": run.summary}
+
+
 def run_all_scans(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run every scan end to end and return the written tables, read back."""
-    out = out_dir.rstrip("/")
-    run = AuditRun(spark, data_dir)
-    tables: dict[str, DataFrame] = {}
-    tables["targets"] = write_table(run.targets, f"{out}/targets")
-    tables["rejected_scans"] = write_table(targets.rejected_scans(run.scans, run.inputs.url_list_lines), f"{out}/rejected_scans")
-    plan = planning_from(run, tables["targets"])
-    tables["audit_matrix"] = write_table(plan, f"{out}/audit_matrix")
-    matched = reports.matched_reports(tables["audit_matrix"], run.inputs.report_files)
-    matched = write_table(matched, f"{out}/matched_reports")
-    tables["metrics"] = write_table(reports.numeric_from(matched), f"{out}/metrics")
-    tables["report_rejects"] = write_table(reports.report_rejects_from(matched), f"{out}/report_rejects")
-    averages = summary.mode_averages(tables["metrics"])
-    tables["summary"] = write_table(summary.scan_summary(summary.average_rows(averages), tables["metrics"]), f"{out}/summary")
-    return tables
-
-
-def planning_from(run: AuditRun, written_targets: DataFrame) -> DataFrame:
-    from sitescope.operators import planning
-
-    return planning.audit_planning(run.scans, written_targets, run.run_ranges)
+    return write_summary(AuditRun(spark, data_dir), out_dir.rstrip("/"))

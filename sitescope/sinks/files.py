@@ -13,7 +13,7 @@ PLACEHOLDER = "---"
 TEXT_COLUMNS = ("url", "requested_url", "lighthouse_version", "fetch_time")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     writer = df.write.mode(mode)
     if partition_by:

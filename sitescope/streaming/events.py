@@ -24,7 +24,7 @@ def unique_events(stream: DataFrame) -> DataFrame:
 def late_events(stream: DataFrame, out_dir: str, hours: int = 1) -> DataFrame:
     """Append every distinct event that arrived more than ``hours`` late to a Parquet table."""
     spark = stream.sparkSession
-    late = events.late_rows(unique_events(stream), hours)
+    late = unique_events(events.late_rows(stream, hours))  # in this order, only late ids are remembered
     run_to_end(
         lambda: late.writeStream.format("parquet").outputMode("append")
         .option("path", f"{out_dir}/late_events")
