@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable
 
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
+MARKED_WORD = re.compile(r"(\w+)([^\w\s]+)")
 
 
 class WordMemo(dict):
@@ -29,21 +30,28 @@ class WordMemo(dict):
         self.unspaced = WordMemo(encode, encode_letters, "", limit // 10) if prefix else self
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
-        if len(self) < self._limit:
+        """Words often end with marks or run into the next line; their parts are looked up.
+
+        Such compounds may fill a quarter of the memory only: the frequent ones come early.
+        """
+        ids = self._from_parts(word)
+        room = self._limit // 4 if ids else self._limit
+        if not ids:
+            ids = array("I", self._encode_letters(self._prefix + word)).tobytes() if word.isalpha() else self.encode_piece(self._prefix + word)
+        if len(self) < room:
             self[word] = ids
         return ids
 
-    def _ids(self, word: str) -> bytes:
-        """Words often end with a mark or run into the next line; their parts are looked up."""
-        if word.isalpha():
-            return array("I", self._encode_letters(self._prefix + word)).tobytes()
-        if word[:-1].isalpha():
-            return self[word[:-1]] + self.unspaced[word[-1]] if len(word) > 1 else self.encode_piece(self._prefix + word)
-        before, line_feed, after = word.partition("\n")
-        if before and after and not before[-1].isspace() and not after[0].isspace():
-            return self[before] + self.unspaced[line_feed] + self.unspaced[after]
-        return self.encode_piece(self._prefix + word)
+    def _from_parts(self, word: str) -> bytes:
+        """Ids of letters with marks after them, or of lines; none for other words."""
+        marked = MARKED_WORD.fullmatch(word)
+        if marked and marked[1].isalpha():
+            return self[marked[1]] + self.unspaced[marked[2]]
+        first, *lines = word.split("\n")
+        if lines and all(line and not line[0].isspace() and not line[-1].isspace() for line in (first, *lines)):
+            line_feed = self.unspaced["\n"]
+            return self[first] + b"".join(line_feed + self.unspaced[line] for line in lines)
+        return b""
 
     def encode_piece(self, piece: str) -> bytes:
         return array("I", self._encode(piece)).tobytes()

@@ -17,7 +17,7 @@ from sitescope.llm.components import connected_components
 from sitescope.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "so", "ti") for b in ("n", "r", "st", "le", "da", "vo")]
-ODD_TEXTS = [None, "", "  \n ", "one", "é", "a  b\n\n c   d", "x" * 5000, "日本語 text", "it's <|im_end|> <\\|x"]
+ODD_TEXTS = ["\n".join(["column"] * 3000), "word***\nit's,\nnext.\n\nlast", None, "", "  \n ", "one", "é", "a  b\n\n c   d", "x" * 5000, "日本語 text", "it's <|im_end|> <\\|x"]
 
 
 def prose(seed, n):
