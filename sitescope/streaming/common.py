@@ -44,28 +44,44 @@ class UpsertLog:
     With ``bucket_column`` the updates are also stored by a hash bucket of that column, so a
     reader that needs only some of its values (say, the scans a batch touched) reads only
     their buckets.
+
+    Every ``merge_every`` batches the current rows are written to a table of their own, and readers
+    take the newest such table and the batches after it, however long the log has grown.
     """
 
     BUCKETS = 64
 
-    def __init__(self, path: str, keys: Sequence[str], bucket_column: str | None = None):
+    def __init__(self, path: str, keys: Sequence[str], bucket_column: str | None = None, merge_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.bucket_column = bucket_column
+        self.merge_every = merge_every
         self.schema: StructType | None = None
 
     def bucket_of(self, column: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(column), F.lit(self.BUCKETS))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch={batch_id}"
         self.schema = rows.schema
+        self._save(rows, f"{self.path}/batch={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            current = self._latest(self._stored(rows.sparkSession, before=batch_id))
+            self._save(current.withColumn("batch", F.lit(batch_id).cast("long")), f"{self.path}-merged/{batch_id}")
+
+    def _save(self, rows: DataFrame, target: str) -> None:
         if self.bucket_column:
             bucketed = rows.withColumn("bucket", self.bucket_of(F.col(self.bucket_column)))
             bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
         else:
             rows.write.mode("overwrite").parquet(target)
 
+    def _merged_until(self, spark: SparkSession, before: int | None) -> int | None:
+        """The last batch in the newest complete merged table, of those older than ``before``."""
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}-merged/*/_SUCCESS")
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        batches = [int(status.getPath().getParent().getName()) for status in found]
+        return max((b for b in batches if before is None or b < before), default=None)
+
     def read_for(self, spark: SparkSession, values: DataFrame) -> DataFrame:
         """Latest rows whose bucket column is among ``values`` (a one-column DataFrame)."""
         column = values.columns[0]
@@ -85,14 +101,21 @@ class UpsertLog:
             return spark.createDataFrame([], schema)
         return self._latest(self._stored(spark))
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        """All updates; batches without rows leave no file to take the columns from."""
+    def _stored(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Updates that may be current; batches without rows leave no file to take the columns from."""
         if self.schema is None:
-            return spark.read.parquet(self.path)
-        schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        if self.bucket_column:
-            schema = schema.add("bucket", LongType())
-        return spark.read.schema(schema).parquet(self.path)
+            log = spark.read.parquet(self.path)
+        else:
+            schema = StructType([*self.schema.fields, StructField("batch", LongType())])
+            if self.bucket_column:
+                schema = schema.add("bucket", LongType())
+            log = spark.read.schema(schema).parquet(self.path)
+        merged = self._merged_until(spark, before)
+        if merged is None:
+            return log
+        log = log.withColumn("batch", F.col("batch").cast("long"))
+        current = spark.read.schema(log.schema).parquet(f"{self.path}-merged/{merged}")
+        return log.where(F.col("batch") > merged).unionByName(current)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         payload = [c for c in log.columns if c not in self.keys and c not in ("batch", "bucket")]

@@ -50,9 +50,12 @@ def stream_stalled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the readable reports; tasks whose latest report is unreadable go to ``report_rejects``."""
     plan = _written_plan(spark, data_dir)
     files = table_stream(spark, data_dir, "report_files.parquet")
-    metrics, _ = stream_reports.ingest_stream(files, plan, fresh_path(spark, "stream-report-ingest"))
+    out = fresh_path(spark, "stream-report-ingest")
+    metrics, rejects = stream_reports.ingest_stream(files, plan, out)
+    write_table(rejects, f"{out}/report_rejects")
     return metrics
 
 

@@ -14,7 +14,7 @@ from sitescope.sources.tables import table_path
 from sitescope.streaming import discovery as stream_discovery
 from sitescope.streaming import events as stream_events
 from sitescope.streaming import reports as stream_reports
-from sitescope.streaming.common import table_stream
+from sitescope.streaming.common import UpsertLog, table_stream
 
 
 def split_files(source, folder, parts, reverse=False):
@@ -94,3 +94,20 @@ def test_stalled_tasks_and_progress_resume(spark, sf):
     plan = write_table(AuditRun(spark, sf).plan, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/plan")
     progress = two_runs(spark, source, lambda s, d: stream_events.scan_progress(s, plan, d))
     assert frames_equal(progress, events.scan_progress(spark.read.parquet(source), plan))
+
+
+@pytest.mark.parametrize("bucket_column", [None, "site"])
+def test_merged_log_reads_only_later_batches(spark, tmp_path, bucket_column):
+    def log():
+        return UpsertLog(str(tmp_path / "log"), ["site"], bucket_column, merge_every=3)
+
+    for batch_id in (0, 1, 2, 2, 3):  # batch 2 is delivered again, as after a failure
+        rows = [("every", batch_id), (f"only-{batch_id}", batch_id)]
+        log().write(spark.createDataFrame(rows, "site string, n int"), batch_id)
+    current = log().read(spark)
+    assert sorted(map(tuple, current.collect())) == [("every", 3), ("only-0", 0), ("only-1", 1), ("only-2", 2), ("only-3", 3)]
+    stored = log()._stored(spark).select("batch").distinct().collect()
+    assert sorted(row.batch for row in stored) == [2, 3]
+    if bucket_column:
+        wanted = spark.createDataFrame([("only-1",), ("every",)], "site string")
+        assert sorted(map(tuple, log().read_for(spark, wanted).collect())) == [("every", 3), ("only-1", 1)]
