@@ -28,8 +28,8 @@ SENTENCES = {
     "licensed under the gnu general public license version 3": "gpl3",
     "this work is licensed under the gnu general public license version 2": "gpl2",
     "licensed under the gnu general public license version 2": "gpl2",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_or_later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2_or_later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_or_later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2_or_later",
     "see the gnu general public license for more details": "gpl_details",
     "licensed under the gnu lesser general public license version 3": "lgpl3",
     "licensed under the gnu affero general public license version 3": "agpl3",
@@ -82,7 +82,8 @@ RULES = [
 SIGNS = ("licen", "redistribut", "permission", "public domain", "all rights reserved")
 
 #: A sentence ends at a stop before white space, other marks between them aside, or at an empty line.
-SENTENCE_END = r"[.!?:;][^A-Za-z0-9\s]*\s+|\n\s*\n"
+#: The stop of "v. 2.0" ends none, nor does the semicolon before "either version 2 of the License".
+SENTENCE_END = r"(?:[!?]|(?<!\b[Vv])\.|[:;](?!\s+either\s))[^A-Za-z0-9\s]*\s+|\n\s*\n"
 
 
 def normalised_sentence(sentence: Column) -> Column:

@@ -198,6 +198,32 @@ def test_licences(spark):
     assert all(set(sequence.split()) <= set(licence_rules.SENTENCES.values()) for _, sequence in licence_rules.RULES)
 
 
+GNU_NOTICE = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1}General Public License as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1}General Public License for more details.
+"""
+MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+
+def stated(spark, texts):
+    rows = licence_rules.document_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    return [r.licences for r in rows]
+
+
+def test_notices_with_inner_stops(spark):
+    texts = [GNU_NOTICE.format(":", "", ",", 3), GNU_NOTICE.format(";", "", ";", 2), MPL_NOTICE]
+    assert stated(spark, texts) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["MPL-2.0"]]
+
+
 def test_boilerplate_lines_and_depleted_documents(spark):
     lines = ["Accept all cookies now", "Share this page with friends"]
     texts = [f"{lines[0]}\n{prose(i, 60)}\n{lines[1]}" for i in range(30)] + ["\n".join(f"{line}" for line in lines * 4) + f"\n{prose(31, 5)}"] + ODD_TEXTS
