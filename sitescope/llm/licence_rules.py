@@ -1,8 +1,10 @@
 """Licence statements in documents, recognised sentence by sentence.
 
-Normalised sentences map to identifiers of known licence sentences; the sequence of identifiers is
-then matched against ordered rules.  Whole licences come before their parts, and what a rule has
-matched is gone for the rules after it.
+Sentences are normalised first: comment signs, names of holders and references to further files go.
+A statement that something is licensed under named licences gives an identifier for each of them,
+other known sentences have one of their own.  The sequence of identifiers is then matched against
+ordered rules.  Whole licences come before their parts, and what a rule has matched is gone for the
+rules after it.
 """
 
 from __future__ import annotations
@@ -10,94 +12,170 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _gnu_names() -> dict[str, tuple[str, str]]:
+    """Names of the GNU licences: with "or any later version" first, then each version alone."""
+    families = {
+        "gpl": ("general public license|gpl", ("3", "2")),
+        "lgpl": ("(?:lesser|library) general public license|lgpl", ("3", "2 1", "2")),
+        "agpl": ("affero general public license|agpl", ("3",)),
+    }
+    publisher = "(?: as published by the free software foundation)?"
+    names = {}
+    for suffix, licence, more in (
+        ("_or_later", "or-later", "(?: or| and)(?: at your option)?(?: any)? (?:later|newer|above)"),
+        ("", "only", ""),
+    ):
+        for family, (words, versions) in families.items():
+            for version in versions:
+                number = version if " " in version else f"{version}(?: 0)?(?! 1\\b)"
+                pattern = f"(?:gnu )?(?:{words})(?: (?:gnu )?[al]?gpl)?{publisher}(?: either)?(?: version| ver)? ?(?:v ?)?{number}\\b(?: of the license)?{publisher}{more}"
+                full = version.replace(" ", ".") if " " in version else f"{version}.0"
+                names[family + version.replace(" ", "_") + suffix] = (f"{family.upper()}-{full}-{licence}", pattern)
+    return names
+
+
+def _creative_commons_names() -> dict[str, tuple[str, str]]:
+    """Names of the Creative Commons licences, version 4.0."""
+    words = {"by": "(?:by|attribution)", "nc": "(?:nc|non ?commercial)", "nd": "(?:nd|no ?deriv(?:ative)?s)", "sa": "(?:sa|share ?alike)"}
+    names = {}
+    for terms in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"):
+        pattern = " ".join(words[term] for term in terms.split())
+        names[f"cc_{terms.replace(' ', '_')}4"] = (
+            f"CC-{terms.upper().replace(' ', '-')}-4.0",
+            f"(?:creative commons )?(?:cc )?{pattern}(?: international)?(?: public)?(?: license)?(?: version)? ?(?:v ?)?4(?: 0)?\\b",
+        )
+    return names
+
+
+#: What statements call a licence: identifier, licence, pattern of the normalised name.
+NAMES = {
+    "apache2": ("Apache-2.0", r"(?:apache(?: software)?(?: license)?|asl)(?: version)? ?(?:v ?)?2(?: 0)?\b"),
+    "mit": ("MIT", r"(?:mit|expat)\b(?! 0\b| no attribution| style| like)"),
+    **_gnu_names(),
+    "bsd3": ("BSD-3-Clause", r"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)\b"),
+    "bsd2": ("BSD-2-Clause", r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)\b"),
+    "isc": ("ISC", r"isc\b"),
+    "mpl2": ("MPL-2.0", r"(?:mozilla public license|mpl)(?: mpl)?(?: version)? ?(?:v ?)?2(?: 0)?\b"),
+    **_creative_commons_names(),
+    "unlicense": ("Unlicense", r"unlicense\b"),
+}
+
 #: Known sentences, as normalised: lower case, words of letters and digits with single spaces.
-SENTENCES = {
-    "licensed under the apache license version 2 0": "apache2",
-    "licensed under the apache license version 2 0 the license": "apache2",
-    "this project is licensed under the apache license version 2 0": "apache2",
-    "you may not use this file except in compliance with the license": "apache_comply",
-    "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache_copy",
-    "released under the mit license": "mit",
-    "licensed under the mit license": "mit",
-    "this project is licensed under the mit license": "mit",
+SENTENCES = {f"licensed under {name}": name for name in NAMES} | {
     "mit license": "mit",
     "the mit license": "mit",
     "the mit license mit": "mit",
+    "you may not use this file except in compliance with the license": "apache_comply",
+    "you may obtain a copy of the license at": "apache_copy",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit_grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit_notice",
-    "this work is licensed under the gnu general public license version 3": "gpl3",
-    "licensed under the gnu general public license version 3": "gpl3",
-    "this work is licensed under the gnu general public license version 2": "gpl2",
-    "licensed under the gnu general public license version 2": "gpl2",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_or_later",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2_or_later",
     "see the gnu general public license for more details": "gpl_details",
-    "licensed under the gnu lesser general public license version 3": "lgpl3",
-    "licensed under the gnu affero general public license version 3": "agpl3",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd_grant",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd_source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_names",
+    "redistributions of source code must retain the above copyright notice": "bsd_source",
+    "redistributions in binary form must reproduce the above copyright notice": "bsd_binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "bsd_advert",
+    "no name may be used to endorse or promote products without permission": "bsd_names",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc_grant",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2",
-    "licensed under cc by 4 0": "cc_by4",
-    "licensed under cc by sa 4 0": "cc_by_sa4",
-    "licensed under cc by nc 4 0": "cc_by_nc4",
-    "licensed under cc by nd 4 0": "cc_by_nd4",
-    "licensed under cc by nc sa 4 0": "cc_by_nc_sa4",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc_by4",
-    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc_by_sa4",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "reserved",
 }
 
+#: Sequences of sentences that make up a licence's text or notice, longer ones first.
+TEXTS = {
+    "Apache-2.0": ["apache2 apache_comply apache_copy", "apache2 apache_comply"],
+    "MIT": ["mit mit_grant mit_notice", "mit_grant mit_notice", "mit mit_notice", "mit_notice"],
+    "BSD-3-Clause": ["bsd_grant bsd_source bsd_binary bsd_names"],
+    "BSD-2-Clause": ["bsd_grant bsd_source bsd_binary"],
+    "ISC": ["isc_grant"],
+}
+
 #: Licences by sequence of sentences, the first match winning.
-RULES = [
-    ("Apache-2.0", "apache2 apache_comply apache_copy"),
-    ("Apache-2.0", "apache2 apache_comply"),
-    ("Apache-2.0", "apache2"),
-    ("MIT", "mit mit_notice"),
-    ("MIT", "mit"),
-    ("MIT", "mit_notice"),
-    ("GPL-3.0-or-later", "gpl3_or_later gpl_details"),
-    ("GPL-3.0-or-later", "gpl3_or_later"),
-    ("GPL-2.0-or-later", "gpl2_or_later gpl_details"),
-    ("GPL-2.0-or-later", "gpl2_or_later"),
-    ("GPL-3.0-only", "gpl3"),
-    ("GPL-2.0-only", "gpl2"),
-    ("LGPL-3.0-only", "lgpl3"),
-    ("AGPL-3.0-only", "agpl3"),
-    ("BSD-3-Clause", "bsd_grant bsd_source bsd_binary bsd_names"),
-    ("BSD-2-Clause", "bsd_grant bsd_source bsd_binary"),
-    ("ISC", "isc_grant"),
-    ("MPL-2.0", "mpl2"),
-    ("CC-BY-4.0", "cc_by4"),
-    ("CC-BY-SA-4.0", "cc_by_sa4"),
-    ("CC-BY-NC-4.0", "cc_by_nc4"),
-    ("CC-BY-ND-4.0", "cc_by_nd4"),
-    ("CC-BY-NC-SA-4.0", "cc_by_nc_sa4"),
-    ("Unlicense", "unlicense"),
+RULES = [("BSD-4-Clause", "bsd_grant bsd_source bsd_binary bsd_advert")] + [
+    (licence, sequence) for name, (licence, _) in NAMES.items() for sequence in [*TEXTS.get(licence, []), name]
 ]
 
 #: Every known sentence holds one of these, so texts without them need no closer look.
-SIGNS = ("licen", "redistribut", "permission", "public domain", "all rights reserved")
+SIGNS = (
+    "licen", "redistribut", "permission", "public domain", "all rights reserved", "advertising materials", "endorse",
+    "gpl", "apache", "bsd", "cc by", "cc-by", "creative commons", "under mit", "under the mit",
+)
+
+#: Lines that are sentences of their own, with or without a stop: who holds the copyright, and tags.
+OWN_LINE = r"(?m)^((?:(?i:copyright)[ \t]+(?:\([cC]\)|©|[0-9]|[A-Z][a-z])|\([cC]\)[ \t]*[0-9]|©|SPDX-).*)$"
+
+#: Comment signs, bullets and indents at the start of a line.
+LINE_SIGNS = r"(?m)^(?:[^A-Za-z0-9\n©(]++|(?:dnl|REM|rem)\b)++"
+
+#: A line that opens a statement does not continue the line before it.
+OPENING_LINE = r"(?m)^(?=(?:Licensed|Released|Distributed|Published) under\s|Licen[sc]e:)"
 
 #: A sentence ends at a stop before white space, other marks between them aside, or at an empty line.
-#: The stop of "v. 2.0" ends none, nor does the semicolon before "either version 2 of the License".
-SENTENCE_END = r"(?:[!?]|(?<!\b[Vv])\.|[:;](?!\s+either\s))[^A-Za-z0-9\s]*\s+|\n\s*\n"
+#: The stop of "v. 2.0" ends none, nor do the semicolon before "either version 2 of the License" and
+#: the colon of a label such as "License:".
+SENTENCE_END = r"(?:[!?]|(?<!\b[Vv])\.|;(?!\s+(?:either|version)\s)|(?<!Identifier|[Ll]icense|[Ll]icence):)[^A-Za-z0-9\s]*\s+|\n\s*\n"
+
+#: Wordings of normalised sentences, and what stands for them.
+WORDINGS = [
+    ("licence", "license"),
+    ("^(?:[0-9]|[a-d]|i+) (?=redistribution|neither|all advertising)", ""),
+    ("^(redistributions (?:of source code must retain|in binary form must reproduce) the above copyright notice) .*", "$1"),
+    ("^.*\\bnames? of .* may (?:not )?be used to endorse or promote products .*", "no name may be used to endorse or promote products without permission"),
+    ("^permission to use copy modify and distribute ", "permission to use copy modify and or distribute "),
+    ("^(you may obtain a copy of the license at) https? www apache org .*", "$1"),
+    ("^(permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files) .*", "$1"),
+    ("\\b(version [0-9](?: [0-9])?) of the (gnu (?:[a-z]+ )?general public license)", "$2 $1"),
+]
+
+_GIVEN = "licensed|released|distributed|redistributed|published|provided|available|offered|shared|covered"
+_BETWEEN = f"(?:(?:and|or|dual|double|free|open|source|software|also|hereby|freely|now|made|an?|project|library|{_GIVEN}) ){{0,8}}"
+_TERMS = "(?: either| both)?(?: of)?(?: the)?(?: terms(?: and conditions)? of)?(?: either| both)?(?: of)?(?: the| an?)? "
+
+#: A statement up to the first licence's name.  Denied, supposed and past ones do not count.
+STATEMENT = (
+    "^(?!.{0,300}\\b(?:not|never|no longer|formerly|previously|if|unless|whether)\\b.{0,100} (?:under|to) )(?!.*\\bcommons clause\\b)"
+    f"(?:(?:(?:copyright .{{0,300}} |.{{0,300}}?\\b(?:is|are) )?{_BETWEEN}(?:{_GIVEN}) under"
+    "|.{0,300}?\\b(?:is|are) (?:under|subject to)"
+    f"|.{{0,300}}?\\bmodify (?:it |them )?under){_TERMS}"
+    "|(?:spdx license identifier|license) )(.+)$"
+)
+
+#: What stands between the names of several licences.
+NEXT_NAME = (
+    "(?: (?:and|or)(?:(?: (?!not\\b)[a-z0-9]+){0,6}? under)?(?: the| an?)?(?: terms of(?: the)?)?|(?<=\\bmit)|(?<=\\b2 0)) "
+    "(?=(?:mit|expat|apache|asl|gnu|[al]?gpl(?:v?[0-9])?|bsd|isc|mozilla|mpl|cc|creative|unlicense|[23] clause|simplified bsd|(?:new|modified|revised) bsd)\\b)"
+)
 
 
 def normalised_sentence(sentence: Column) -> Column:
-    """Lower-case words; list marks (a number, letter or bullet) and comment signs at the start go."""
-    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, "^([0-9]|[a-c]) (?=redistribution|neither)", "")
+    """Lower-case words, with one wording for what notices say in several."""
+    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"(?<=[0-9])\+", " or later"), "[^a-z0-9]+", " "))
+    for wording, stand_in in WORDINGS:
+        words = F.regexp_replace(words, wording, stand_in)
+    return words
+
+
+def _named(name: Column) -> Column:
+    """The known sentence for a licence's name; null for other words."""
+    found = F.lit(None).cast("string")
+    for identifier, (_, pattern) in reversed(NAMES.items()):
+        found = F.when(name.rlike(f"^{pattern}"), f"licensed under {identifier}").otherwise(found)
+    return found
+
+
+def _known_sentences(sentence: Column) -> Column:
+    """A normalised sentence, or one for each licence that it names."""
+    names = F.split(F.regexp_extract(sentence, STATEMENT, 1), NEXT_NAME)
+    return F.when(sentence.rlike(STATEMENT), F.array_distinct(F.transform(names, _named))).otherwise(F.array(sentence))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: _any_sign(F.lower(s)))
-    found = F.filter(F.transform(sentences, lambda s: F.try_element_at(known, normalised_sentence(s))), lambda i: i.isNotNull())
-    return F.when(_any_sign(F.lower(text)), found).otherwise(F.array().cast("array<string>"))
+    lines = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, LINE_SIGNS, ""), OWN_LINE, "\n\n$1\n\n"), OPENING_LINE, "\n\n")
+    sentences = F.filter(F.transform(F.split(lines, SENTENCE_END), normalised_sentence), _any_sign)
+    found = F.transform(F.flatten(F.transform(sentences, _known_sentences)), lambda s: F.when(s.isNotNull(), F.try_element_at(known, s)))
+    return F.when(_any_sign(F.lower(text)), F.filter(found, lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
 
 
 def _any_sign(text: Column) -> Column:

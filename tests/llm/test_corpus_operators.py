@@ -224,6 +224,96 @@ def test_notices_with_inner_stops(spark):
     assert stated(spark, texts) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["MPL-2.0"]]
 
 
+APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """3. Neither the name of Example Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+BSD_ADVERT = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement: This product includes software.
+"""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+NOTICES = {
+    "Apache-2.0": APACHE_NOTICE,
+    "MIT": MIT_TEXT,
+    "BSD-4-Clause": BSD_TEXT + BSD_ADVERT,
+    "BSD-3-Clause": BSD_TEXT + BSD_NAMES,
+    "BSD-2-Clause": BSD_TEXT,
+    "ISC": ISC_TEXT,
+    "MPL-2.0": MPL_NOTICE,
+    "GPL-3.0-or-later": GNU_NOTICE.format(":", "", ",", 3),
+    "GPL-2.0-or-later": GNU_NOTICE.format(";", "", ";", 2),
+    "LGPL-3.0-or-later": GNU_NOTICE.format(":", "Lesser ", ",", 3),
+    "LGPL-2.1-or-later": GNU_NOTICE.format(";", "Lesser ", ";", 2.1),
+    "LGPL-2.0-or-later": GNU_NOTICE.format(";", "Library ", ";", 2),
+    "AGPL-3.0-or-later": GNU_NOTICE.format(":", "Affero ", ",", 3),
+    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0-only": "you can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation.",
+    "LGPL-3.0-only": "Licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-2.1-only": "Licensed under the LGPL v2.1.",
+    "LGPL-2.0-only": "SPDX-License-Identifier: LGPL-2.0-only",
+    "AGPL-3.0-only": "Licensed under the GNU Affero General Public License version 3.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-SA-4.0": "This work is licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "This work is licensed under CC BY-NC-ND 4.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+
+@pytest.mark.parametrize("sign", ["", "# ", "// ", " * ", ";; ", "dnl "])
+def test_every_licence_is_found_by_its_notice(spark, sign):
+    assert set(NOTICES) == {licence for licence, _ in licence_rules.RULES}
+    texts = ["\n".join((sign + line).rstrip() for line in ["Copyright 2020 Example Name", *notice.splitlines()]) for notice in NOTICES.values()]
+    assert dict(zip(NOTICES, stated(spark, texts))) == {licence: [licence] for licence in NOTICES}
+
+
+def test_wordings_of_licence_statements(spark):
+    wordings = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "## License\n\nExample is free software released under the terms of the MIT licence, see COPYING.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "The code is licensed under the MIT License and the docs are available under CC BY 4.0.": ["MIT", "CC-BY-4.0"],
+        "#!/bin/sh\n# SPDX-License-Identifier: GPL-3.0+\nexit 0": ["GPL-3.0-or-later"],
+        "License: BSD-3-Clause": ["BSD-3-Clause"],
+        "Released under GPLv2.": ["GPL-2.0-only"],
+        "My tool\nLicensed under the MIT License": ["MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "Anything released under an MIT-style license will do.": [],
+        "We compared the Apache License 2.0 or MIT license with others.": [],
+    }
+    assert dict(zip(wordings, stated(spark, list(wordings)))) == wordings
+
+
 def test_boilerplate_lines_and_depleted_documents(spark):
     lines = ["Accept all cookies now", "Share this page with friends"]
     texts = [f"{lines[0]}\n{prose(i, 60)}\n{lines[1]}" for i in range(30)] + ["\n".join(f"{line}" for line in lines * 4) + f"\n{prose(31, 5)}"] + ODD_TEXTS
