@@ -21,9 +21,10 @@ SPACE = r"[ \t\n\x0B\f\r]"
 class QualityRule:
     """Limits for documents and lines.
 
-    Lines in more than ``line_texts`` distinct texts of a host are boilerplate, if they have at most
-    ``line_words`` words: longer ones are prose, whose copies are for the duplicate operators.  A
-    document needs ``min_words`` words, and ``min_left`` percent of them outside such lines.
+    Lines in more than ``line_texts`` distinct texts of a host are boilerplate.  Lines of more than
+    ``line_words`` words may be shared prose: they are boilerplate in more than ``long_line_texts``
+    texts, and their first copy stays.  A document needs ``min_words`` words, and ``min_left``
+    percent of them outside boilerplate.
     """
 
     min_words: int = 20
@@ -31,6 +32,7 @@ class QualityRule:
     max_repeated: int = 30
     line_texts: int = 20
     line_words: int = 25
+    long_line_texts: int = 20
     min_left: int = 30
 
 
@@ -85,14 +87,30 @@ def normalised(line: Column) -> Column:
 
 
 def boilerplate_lines(documents: DataFrame, rule: QualityRule) -> DataFrame:
-    """Boilerplate lines of each document: doc_id, lines (hashes), boilerplate_words (repetitions included)."""
+    """Lines of each document that too many texts share.
+
+    doc_id, lines (hashes), short_words (in short lines, repetitions included) and long_lines (host,
+    line and words of each long one).
+    """
     host, text_hash = F.coalesce("source", F.lit("")), F.xxhash64("text")
     lines = documents.where("text IS NOT NULL").select("doc_id", host.alias("host"), text_hash.alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("doc_id", "host", "text_hash", normalised(F.col("line")).alias("line")).where("line != ''")
-    lines = lines.select("doc_id", "host", "text_hash", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("n")).where(F.col("n") <= rule.line_words)
-    texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count().where(F.col("count") > rule.line_texts)
+    lines = lines.select("doc_id", "host", "text_hash", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("n"))
+    long = F.col("n") > rule.line_words
+    texts = lines.select("host", "line", "n", "text_hash").distinct().groupBy("host", "line", "n").count()
+    texts = texts.where(F.col("count") > F.when(long, rule.long_line_texts).otherwise(rule.line_texts))
     found = lines.join(texts.select("host", "line"), ["host", "line"])
-    return found.groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("n").alias("boilerplate_words"))
+    return found.groupBy("doc_id").agg(
+        F.collect_set("line").alias("lines"),
+        F.sum(F.when(long, 0).otherwise(F.col("n"))).alias("short_words"),
+        F.collect_list(F.when(long, F.struct("host", "line", "n"))).alias("long_lines"),
+    )
+
+
+def first_copies(judged: DataFrame) -> DataFrame:
+    """Long lines whose first copy a document has: doc_id, first_lines (hashes)."""
+    copies = judged.select("doc_id", F.explode("long_lines").alias("copy")).select("doc_id", "copy.host", "copy.line")
+    return copies.groupBy("host", "line").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_set("line").alias("first_lines"))
 
 
 def quality_verdicts(documents: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -100,18 +118,26 @@ def quality_verdicts(documents: DataFrame, rule: QualityRule = QualityRule()) ->
 
     ``base_failed``: too few words, or too many in repeated windows.  ``kept`` is false for these
     and for documents that boilerplate lines leave depleted; ``boilerplate`` has the hashes of those
-    lines.  A missing or empty text has no words and fails; a missing source is a host of its own.
-    Copies of one text count once for a line.  Other columns are ignored, and an empty table gives
-    no rows.
+    lines.  A long line stays in the first document, by doc_id, that is kept when only short lines
+    count, and that document is kept, so shared prose is never lost.  A missing or empty text has no
+    words and fails; a missing source is a host of its own.  Copies of one text count once for a
+    line.  Other columns are ignored, and an empty table gives no rows.
     """
-    measures = reliable_checkpoint(text_measures(documents, rule))  # else a filter on the verdict measures texts again
-    judged = measures.join(boilerplate_lines(documents, rule), "doc_id", "left")
     failed = (F.col("n_words") < rule.min_words) | (100 * F.col("n_repeat_words") > rule.max_repeated * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce("boilerplate_words", F.lit(0))
-    depleted = (left < rule.min_words) | (100 * left < rule.min_left * F.col("n_words"))
+
+    def depleted(removed: Column) -> Column:
+        left = F.col("n_words") - removed
+        return (left < rule.min_words) | (100 * left < rule.min_left * F.col("n_words"))
+
+    judged = text_measures(documents, rule).join(boilerplate_lines(documents, rule), "doc_id", "left")
+    judged = reliable_checkpoint(judged)  # else texts are measured again for first copies and for a filter on the verdict
+    short_words = F.coalesce("short_words", F.lit(0))
+    long_words = F.coalesce(F.aggregate("long_lines", F.lit(0).cast("long"), lambda total, line: total + line["n"]), F.lit(0))
+    judged = judged.join(first_copies(judged.where(~failed & ~depleted(short_words))), "doc_id", "left")
+    kept = ~failed & (F.col("first_lines").isNotNull() | ~depleted(short_words + long_words))
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.col("lines").alias("boilerplate"),
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), kept.alias("kept"),
+        F.when(F.col("first_lines").isNull(), F.col("lines")).otherwise(F.array_except("lines", "first_lines")).alias("boilerplate"),
     )
 
 

@@ -323,6 +323,18 @@ def test_boilerplate_lines_and_depleted_documents(spark):
     assert {r.doc_id: r.text for r in line_quality.clean_documents(docs).collect()} == {i: prose(i, 60) for i in range(30)}
 
 
+def test_long_shared_lines_stay_once(spark):
+    notice, passage, menu = prose(500, 40), prose(501, 60), "Accept all cookies now"
+    texts = [f"{menu}\n" * 40 + notice]
+    texts += [f"{notice}\n{menu}\n{prose(i, 5)}" for i in range(1, 31)]
+    texts += [f"{passage}\n{prose(i, 50)}" for i in range(31, 61)]
+    docs = documents(spark, texts)
+    kept = {r.doc_id for r in line_quality.quality_verdicts(docs).where("kept").collect()}
+    assert kept == {1, *range(31, 61)}
+    left = {r.doc_id: r.text for r in line_quality.clean_documents(docs).collect()}
+    assert left == {1: f"{notice}\n{prose(1, 5)}", 31: texts[31]} | {i: prose(i, 50) for i in range(32, 61)}
+
+
 def test_empty_tables(spark, tokenizer_dir):
     docs, path = documents(spark, ["x"]).limit(0), os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     for result in (
