@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sitescope.llm.word_memo import tokenizer_memo
+from sitescope.llm.word_memo import token_sizes, tokenizer_memo
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint"
 )
+LOSS_SCHEMA = ", loss_start bigint, loss_length bigint"
 PARTITION_BITS = 40
 
 
@@ -54,6 +55,13 @@ class Example:
         length = len(self.ids) if length is None else length
         return length if self.loss is None else int(self.loss[length] - self.loss[0])
 
+    def loss_span(self) -> tuple[int, int]:
+        """Place and number of the loss-bearing ids, which stand together."""
+        count = self.loss_tokens()
+        if self.loss is None or not count:
+            return 0, count
+        return int(np.searchsorted(self.loss, self.loss[0], side="right")) - 1, count
+
     def longest_head(self, tokens: int, loss_tokens: int) -> int:
         """Tokens of the longest head within both limits."""
         tokens = min(tokens, len(self.ids))
@@ -132,16 +140,33 @@ class VectorPacker:
         return placed
 
 
-def _rows(sequences: Iterator[list[Example]], first_id: int) -> Iterator[tuple]:
+def _rows(sequences: Iterator[list[Example]], first_id: int, with_loss: bool) -> Iterator[tuple]:
     for sequence_id, pieces in enumerate(sequences, first_id):
         offset = 0
         for piece in pieces:
             n = len(piece.ids)
-            yield piece.doc_id, piece.start, n, piece.ids.tobytes(), piece.doc_tokens, sequence_id, offset
+            row = piece.doc_id, piece.start, n, piece.ids.tobytes(), piece.doc_tokens, sequence_id, offset
+            yield row + piece.loss_span() if with_loss else row
             offset += n
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, limits: PackingLimits = PackingLimits()) -> DataFrame:
+def loss_counts(text: str, start: int, length: int, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Loss-bearing ids before each position, for a span of ``text`` in code points.
+
+    An id bears loss if any of its bytes lies in the span; the last id, which closes the text, bears
+    none.  ``sizes`` has the bytes that each id stands for.
+    """
+    first = len(text[:start].encode())
+    last = first + len(text[start : start + length].encode())
+    ends = np.cumsum(sizes[ids])
+    bears = (ends > first) & (ends - sizes[ids] < last) & (first < last)
+    bears[-1] = False
+    return np.concatenate([[0], np.cumsum(bears)])
+
+
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, end_id: int, limits: PackingLimits = PackingLimits(), loss: tuple[str, str] | None = None
+) -> DataFrame:
     """Tokenise ``documents`` (doc_id, text) and pack the ids into sequences within ``limits``.
 
     One row per piece: where it starts in its document's ids, its ids (little-endian unsigned
@@ -149,29 +174,37 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, limit
     piece.  ``end_id`` closes each document, so a missing or empty text gives that id alone.  Each
     task packs its own documents; its last sequence may stay short.  Repeated rows are packed
     again, other columns are ignored, and an empty table gives no rows.
+
+    All ids bear loss, unless ``loss`` names two columns with the start (0-based) and length, in code
+    points, of the part of the text that does.  Pieces then also have loss_start and loss_length, in
+    ids of the piece.  Where either value is missing, the whole document bears loss.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, packer = tokenizer_memo(tokenizer_path), VectorPacker(limits)
+        sizes = token_sizes(tokenizer_path) if loss else None
         end = np.array([end_id], dtype="<u4").tobytes()
         first_id = TaskContext.get().partitionId() << PARTITION_BITS
 
         def sequences() -> Iterator[list[Example]]:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = np.frombuffer(memo.encode_text(text.as_py()) + end, dtype="<u4")
-                    yield from packer.add(Example(doc_id.as_py(), 0, ids, None, len(ids)))
+                for doc_id, text, *span in zip(*batch.columns):
+                    text, span = text.as_py(), [value.as_py() for value in span]
+                    ids = np.frombuffer(memo.encode_text(text) + end, dtype="<u4")
+                    counts = loss_counts(text or "", *span, ids, sizes) if span and None not in span else None
+                    yield from packer.add(Example(doc_id.as_py(), 0, ids, counts, len(ids)))
             yield from packer.finish()
 
-        yield from record_batches(_rows(sequences(), first_id), PIECE_ARROW)
+        yield from record_batches(_rows(sequences(), first_id, bool(loss)), PIECE_LOSS_ARROW if loss else PIECE_ARROW)
 
-    return documents.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)
+    return documents.select("doc_id", "text", *(loss or ())).mapInArrow(run, PIECE_SCHEMA + LOSS_SCHEMA * bool(loss))
 
 
 PIECE_ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 )
+PIECE_LOSS_ARROW = pa.schema([*PIECE_ARROW, ("loss_start", pa.int64()), ("loss_length", pa.int64())])
 
 
 def record_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 1024) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
 MARKED_WORD = re.compile(r"(\w+)([^\w\s]+)")
@@ -97,3 +99,14 @@ def tokenizer_memo(path: str) -> WordMemo:
             lambda word: [token.id for token in merge(word.encode().decode("latin-1").translate(symbols))],
         )
     return _MEMOS[path]
+
+
+def token_sizes(path: str) -> np.ndarray:
+    """Bytes that each id of a byte-level ``tokenizers`` file stands for: one for each symbol."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    for token, token_id in vocabulary.items():
+        sizes[token_id] = len(token)
+    return sizes

@@ -105,6 +105,27 @@ def test_packed_documents_hold_every_id_once(spark, tokenizer_dir):
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_packed_examples_hold_the_loss_limit(spark, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    turns = [(c, t, role, f"é {prose(10 * c + t, 12)}") for c in range(20) for t, role in enumerate(["user", "assistant", "user"])]
+    examples = chat_examples.chat_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    examples = examples.select((10 * F.col("conv_id") + F.col("example")).alias("doc_id"), "text", "loss_start", "loss_length").coalesce(1)
+    limits = packing.PackingLimits(tokens=1000, loss_tokens=100)
+    rows = packing.pack_documents(examples, path, 1, limits, loss=("loss_start", "loss_length")).orderBy("doc_id", "start").collect()
+    loss, replies = {}, {}
+    for r in rows:
+        loss[r.sequence_id] = loss.get(r.sequence_id, 0) + r.loss_length
+        ids = np.frombuffer(r.ids, "<u4")[r.loss_start : r.loss_start + r.loss_length]
+        replies[r.doc_id] = replies.get(r.doc_id, []) + ids.tolist()
+    assert max(loss.values()) <= 100
+    tokenizer = Tokenizer.from_file(path)
+    for c, t, role, text in turns:
+        if t:
+            assert tokenizer.decode(replies[10 * c + t]).strip() == (text if role == "assistant" else "")
+
+
 def test_prefix_encoding_equals_merging_and_survives_edits(tokenizer_dir):
     vocabulary = prefix_bpe.Vocabulary.parse(prefix_bpe.read_ranks(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")))
     rng = random.Random(3)
