@@ -17,6 +17,7 @@ from sitescope.llm.packing import pack_documents
 from sitescope.llm.page_text import extract_pages
 from sitescope.llm.prefix_bpe import decode_ids, encode_texts, read_ranks, token_digests
 from sitescope.llm.repeated_passages import remove_repeated_passages
+from sitescope.llm.repeated_strings import remove_repeated_strings
 from sitescope.llm.token_files import read_token_files, write_token_files
 from sitescope.llm.top_products import integer_vectors, top_products
 from sitescope.session import fresh_path
@@ -83,3 +84,24 @@ def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     vectors = integer_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return top_products(vectors.where("id % 50 = 0"), vectors, k=5)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that also start elsewhere, as sizes and a digest of what is left."""
+    left = remove_repeated_strings(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(runs: DataFrame) -> DataFrame:
+    """Each document's longest run of repeating words, with digests of all its runs and of its collapsed text.
+
+    ``runs`` comes from ``periodic_runs``.  Of equally long runs the first counts, then that of the smallest period.
+    """
+    length, period = F.col("longest.length"), -F.col("longest.less_period")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("less_start"), (-r["period"]).alias("less_period")))
+    return runs.withColumn("longest", F.array_max(ranked)).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.less_start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div -longest.less_period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
