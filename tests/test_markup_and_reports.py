@@ -30,6 +30,27 @@ def test_prefixed_url_set(spark):
     assert df.select(url_set_locations("body")).first()[0] == ["http://a.test/1"]
 
 
+def test_character_data_is_decoded_once_and_never_fails(spark):
+    # Made-up sitemap entries for the test, some with impossible references.
+    locs = {
+        "a&#x110000;b": "a&#x110000;b", "a&#xD800;b&#0;&#99999999999;": "a&#xD800;b&#0;&#99999999999;", "&#38;lt;": "&lt;",
+        "&amp;lt;&amp;#65;": "&lt;&#65;", "x&amp;y<![CDATA[&amp;z<b>]]>&amp;w": "x&y&amp;z<b>&w", "&nbsp;&#x1F600;&#0000065;": "&nbsp;\U0001F600A", "a&b": "a&b",
+    }
+    body = "".join(f"<url><loc>{loc}</loc></url>" for loc in locs)
+    df = spark.createDataFrame([(f"<urlset>{body}</urlset>",)], "body string")
+    assert df.select(url_set_locations("body")).first()[0] == list(locs.values())
+
+
+def test_only_the_pages_own_loc_counts(spark):
+    # Made-up sitemap entries for the test.
+    body = (
+        "<urlset><url><video><loc>http://a.test/v.mp4</loc></video><loc>http://a.test/1</loc></url>"
+        "<url>\n<lastmod>2025-01-01</lastmod><x/><loc>http://a.test/2</loc></url><url><news><loc>http://a.test/n</loc></news></url></urlset>"
+    )
+    df = spark.createDataFrame([(body,)], "body string")
+    assert df.select(url_set_locations("body")).first()[0] == ["http://a.test/1", "http://a.test/2"]
+
+
 def test_index_children(spark):
     # Made-up index bodies for the test; the second is cut off on purpose.
     good = '\n  <?xml version="1.0"?><sitemapindex xmlns="s"><sitemap><loc> http://a/x.xml </loc></sitemap><sitemap><loc/></sitemap></sitemapindex>'
