@@ -46,14 +46,38 @@ MEASURES = (
 )
 
 
+#: Bytes from which a valid body can exceed what one variant, or a string in it, can hold.
+VARIANT_BYTES = 1 << 24
+
+#: The fields read from such a body.  Each value stays as it is written, so an absent one differs from a null.
+_FIXED_FIELDS = (
+    "report struct<requestedUrl: variant, finalDisplayedUrl: variant, lighthouseVersion: variant, fetchTime: variant,"
+    " categories: map<string, struct<score: variant>>, audits: map<string, struct<score: variant, displayValue: variant>>,"
+    " timing: struct<total: variant>>, end int, _corrupt_record string"
+)
+
+
+def _parse_fixed_fields(body: Column) -> Column:
+    """Variant of the fixed report fields of one JSON object of any size, else NULL.
+
+    Reading them in a wrapper shows that nothing follows the object.
+    """
+    wrapped = F.concat(F.lit('{"report":'), body, F.lit(',"end":0}'))
+    read = F.from_json(wrapped, _FIXED_FIELDS)
+    alone = F.size(F.json_object_keys(wrapped)) == 2
+    return F.when(read["_corrupt_record"].isNull() & alone, F.try_parse_json(F.to_json(read["report"])))
+
+
 def parse_body(body: Column) -> Column:
     """Variant of a body that is one valid JSON value, else NULL.
 
-    The parser ignores text after a value, so the body is read as the first of two elements.
+    The parser ignores text after a value, so the body is read as the first of two elements.  Of a
+    body too large for a variant only the fixed report fields are read.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
     alone = F.try_variant_get(pair, F.lit("$[1]"), "variant").isNotNull() & F.try_variant_get(pair, F.lit("$[2]"), "variant").isNull()
-    return F.when(alone, F.try_variant_get(pair, F.lit("$[0]"), "variant"))
+    whole = F.when(alone, F.try_variant_get(pair, F.lit("$[0]"), "variant"))
+    return F.coalesce(whole, F.when(F.octet_length(body) >= VARIANT_BYTES, _parse_fixed_fields(body)))
 
 
 def reject_reason(body: Column, parsed: Column) -> Column:

@@ -2,12 +2,14 @@
 
 Bodies are parsed where they are read (a narrow, map-side projection) and only the extracted
 fields travel through the shuffles that pick the latest version of each path and match paths
-to planned tasks.  A report body is never shuffled.
+to planned tasks.  No report body is shuffled for its fields; which bodies are worth parsing is told by a
+bounded filter over the wanted paths and times.  A session needs ``spark.sql.variant.allowDuplicateKeys``,
+which ``build_session`` sets, to read reports that repeat a key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.functions.display import display_value
@@ -20,7 +22,9 @@ from sitescope.functions.report_json import (
     report_field_columns,
     score_path,
 )
+from sitescope.operators.members import possible_members
 from sitescope.operators.planning import run_number
+from sitescope.session import reliable_checkpoint
 
 _PATH_PARTS = "^(.*)/([^/]*)/([^/]*)$"
 _REPORT_NAME = "_(desktop|mobile)\\.json\\z"
@@ -64,20 +68,39 @@ def report_file_index(report_files: DataFrame) -> DataFrame:
     ).select(*INDEX_KEYS, "modified_at", "size_bytes")
 
 
-def report_dedup_latest(report_files: DataFrame, paths: DataFrame | None = None) -> DataFrame:
-    """The latest stored version of every file path (or of ``paths`` only), with its number of versions.
+def newest_versions(report_files: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    """Path and latest modification time of every stored file, or of those at ``paths`` only."""
+    stored = report_files.select("path", "modified_at")
+    newest = stored.groupBy("path").agg(F.max("modified_at").alias("modified_at"), F.count_distinct("modified_at").alias("versions"))
+    return newest if paths is None else newest.join(paths.select("path"), "path", "left_semi")
+
+
+def with_bodies(wanted: DataFrame, report_files: DataFrame) -> DataFrame:
+    """``wanted`` file versions (path, modified_at and more), each with its size and body.
 
-    Versions are chosen on paths and times alone; only the chosen bodies are joined.
+    Bodies are shuffled once: copies of a row are grouped by the keys that the join has dealt them by.
     """
-    stored = report_files.select("path", "modified_at")
-    if paths is not None:
-        stored = stored.join(paths, "path", "left_semi")
-    newest = stored.groupBy("path").agg(F.max("modified_at").alias("_newest"), F.count_distinct("modified_at").alias("versions"))
-    newest = newest.withColumnRenamed("path", "_path")
-    chosen = F.col("path").eqNullSafe(F.col("_path")) & F.col("modified_at").eqNullSafe(F.col("_newest"))
-    repeat = F.row_number().over(Window.partitionBy("path").orderBy("size_bytes"))
-    latest = report_files.join(newest, chosen).withColumn("_repeat", repeat).filter(F.col("_repeat") == 1)
-    return latest.select("path", "modified_at", "size_bytes", "body", "versions")
+    chosen = report_files.select("path", "modified_at", "size_bytes", "body").join(wanted, ["path", "modified_at"])
+    copies = chosen.groupBy(*wanted.columns).agg(F.min(F.struct("size_bytes", "body")).alias("_file"))
+    return copies.select(*wanted.columns, "_file.size_bytes", "_file.body")
+
+
+def report_dedup_latest(report_files: DataFrame) -> DataFrame:
+    """The latest stored version of every file path, with its number of versions."""
+    return with_bodies(newest_versions(report_files), report_files).select("path", "modified_at", "size_bytes", "body", "versions")
+
+
+def planned_files(plan: DataFrame, report_files: DataFrame) -> DataFrame:
+    """The stored file of every planned report path of each scan, unparsed, named by the last task that shares the path.
+
+    Only bodies that may be planned are shuffled.
+    """
+    task = F.max_by(F.struct("run_iteration", "mode", "report_key", "target_url"), "position")
+    tasks = plan.groupBy("scan_id", F.col("report_path").alias("path")).agg(task.alias("_task"))
+    tasks = tasks.join(newest_versions(report_files).drop("versions"), "path").select("path", "modified_at", "scan_id", "_task.*")
+    tasks = reliable_checkpoint(tasks)  # read twice: to filter the files, and to name them
+    found = with_bodies(tasks, possible_members(report_files, tasks, ["path", "modified_at"]))
+    return found.select("scan_id", F.col("path").alias("report_path"), "run_iteration", "mode", "report_key", "target_url", "modified_at", "body")
 
 
 def drift_columns(parsed: F.Column) -> list[F.Column]:
@@ -108,7 +131,6 @@ def parse_reports(report_files: DataFrame, with_drift: bool = False, extra: tupl
     ``extra`` holds functions of the parsed variant returning further named columns.  Of a repeated
     key in a report the last value counts.
     """
-    report_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = report_file_rows(report_files)
     with_variant = rows.select(*INDEX_KEYS, "modified_at", "body", parse_body(F.col("body")).alias("_v"))
     cols = [*INDEX_KEYS, "modified_at", reject_reason(F.col("body"), F.col("_v")).alias("reason"), *report_field_columns(F.col("_v"))]
@@ -155,21 +177,14 @@ def audit_missing(plan: DataFrame, index: DataFrame, audit_events: DataFrame) ->
     return missing.select("scan_id", "position", "run_iteration", "mode", "target_url", "report_path", reason.alias("reason"))
 
 
-def planned_versions(plan: DataFrame, report_files: DataFrame) -> DataFrame:
-    """Stored files that are the latest version of a planned report."""
-    if report_files.isStreaming:
-        return report_files
-    newest = report_files.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
-    wanted = newest.join(plan.select(F.col("report_path").alias("path")), "path", "left_semi")
-    return report_files.join(wanted, ["path", "modified_at"], "left_semi")
-
-
 def matched_reports(plan: DataFrame, report_files: DataFrame, with_drift: bool = False, extra: tuple = ()) -> DataFrame:
     """Planned tasks joined to the parsed latest version of their report file.
 
-    The versions to read are found on paths and times alone, so no other body is parsed.
+    The versions to read are found on paths and times alone, so few other bodies are parsed.
     """
-    latest = latest_versions(parse_reports(planned_versions(plan, report_files), with_drift, extra))
+    wanted = newest_versions(report_files, plan.select(F.col("report_path").alias("path")))
+    files = possible_members(report_files, wanted, ["path", "modified_at"])
+    latest = latest_versions(parse_reports(files, with_drift, extra))
     latest = latest.withColumnRenamed("path", "report_path").drop("run_iteration", "mode")
     return plan.select("scan_id", "position", "run_iteration", "mode", "target_url", "report_path").join(latest, "report_path", "inner")
 

@@ -397,21 +397,9 @@ def summary_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.summary_csv_export(run.summary, labels, fresh_path(spark, "summaries"))
 
 
-def archive_input(run: AuditRun) -> DataFrame:
-    """Latest stored version of each planned report path, body unparsed (corrupt included)."""
-    plan = reliable_checkpoint(run.plan)  # read twice: to choose the files, and to name their tasks
-    latest = reports.report_dedup_latest(run.inputs.report_files, plan.select(F.col("report_path").alias("path")))
-    latest = latest.select(F.col("path").alias("report_path"), "modified_at", "body")
-    tasks = plan.groupBy("scan_id", "report_path").agg(
-        F.max_by(F.struct("run_iteration", "mode", "report_key", "target_url"), "position").alias("_t")
-    )
-    return tasks.join(latest, "report_path", "inner").select(
-        "scan_id", "report_path", "_t.run_iteration", "_t.mode", "_t.report_key", "_t.target_url", "modified_at", "body"
-    )
-
-
 def report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.report_archive(archive_input(AuditRun(spark, data_dir)), fresh_path(spark, "report-archive"))
+    run = AuditRun(spark, data_dir)
+    return files.report_archive(reports.planned_files(run.plan, run.inputs.report_files), fresh_path(spark, "report-archive"))
 
 
 def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def build_session(master: str | None = None, app_name: str = "sitescope", **conf
     return builder.getOrCreate()
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON reports that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 

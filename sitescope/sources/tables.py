@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitescope.session import allow_repeated_keys
+
 AUDIT_TABLES = (
     "scan_requests",
     "url_list_lines",
@@ -29,9 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class AuditInputs:
-    """Lazy accessors for the six input tables of one data folder."""
+    """Lazy accessors for the six input tables of one data folder; the session is set up to parse reports."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        allow_repeated_keys(spark)
         self.spark = spark
         self.data_dir = data_dir
 

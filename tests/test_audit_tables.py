@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from sitescope.operators import analytics, reports, targets
+from sitescope.operators.members import possible_members
 from sitescope.plans.pipeline import run_all_scans
+from sitescope.plans.run import AuditRun
 
 
 def rows(df):
@@ -53,7 +55,42 @@ def test_timing_anomalies(spark):
 def test_latest_versions_of_files(spark):
     files = spark.createDataFrame([("p", 1, 3, "old"), ("p", 2, 3, "new"), ("p", 2, 3, "new"), ("q", 1, 1, "x")], "path string, modified_at int, size_bytes long, body string")
     assert rows(reports.report_dedup_latest(files)) == [("p", 2, 3, "new", 2), ("q", 1, 1, "x", 1)]
-    assert rows(reports.report_dedup_latest(files, files.filter("path = 'q'").select("path"))) == [("q", 1, 1, "x", 1)]
+    plan = spark.createDataFrame([("s", 1, "u1", 4, "mobile", "k", "p"), ("s", 2, "u2", 4, "mobile", "k", "p"), ("t", 1, "u3", 4, "mobile", "k", "gone")], "scan_id string, position long, target_url string, run_iteration int, mode string, report_key string, report_path string")
+    assert rows(reports.planned_files(plan, files)) == [("s", "p", 4, "mobile", "k", "u2", 2, "new")]
+
+
+def test_filter_passes_all_members_and_few_others(spark):
+    files = spark.range(20_000).select(F.concat(F.lit("p"), "id").alias("path"), F.col("id").alias("modified_at"))
+    wanted = files.where("modified_at % 10 = 3").union(files.limit(1))
+    passed = possible_members(files, wanted, ["path", "modified_at"])
+    assert passed.columns == files.columns
+    assert passed.join(wanted, ["path", "modified_at"], "left_semi").count() == 2001
+    assert passed.count() < 2010
+    assert possible_members(files, wanted.limit(0), ["path", "modified_at"]).count() == 0
+    assert 2500 < possible_members(files, wanted, ["path"], bitmaps=1).count() < 4000
+
+
+def shuffled_with(plan, column):
+    """Lines of a physical plan that send ``column`` through a shuffle."""
+    text, nodes = plan.split("\n\n"), []
+    for node in text:
+        if "Exchange\n" in node or "Exchange [" in node:
+            nodes += [node] if f"{column}#" in node.split("Arguments")[0] else []
+    return nodes
+
+
+def test_report_bodies_stay_where_they_are_read(spark, data_root):
+    run = AuditRun(spark, os.path.join(data_root, "odd"))
+    run.plan = spark.createDataFrame(run.plan.collect(), run.plan.schema)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        metrics = reports.matched_reports(run.plan, run.inputs.report_files)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        archive = reports.planned_files(run.plan, run.inputs.report_files)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" in metrics and shuffled_with(metrics, "body") == []
+    assert len(shuffled_with(archive, "body")) == 1
 
 
 def test_end_to_end_job_writes_every_table(spark, data_root, tmp_path):

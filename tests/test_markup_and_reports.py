@@ -134,3 +134,18 @@ def test_report_file_index_paths(spark):
     assert idx["/o/s1/run_3_old/b_mobile.json"]["run_iteration"] == 3
     assert idx["/o/s1/run_07/_d_mobile.json"]["run_iteration"] == 7
     assert idx["/o/s1/run_+2/e_desktop.json"]["mode"] == "desktop"
+
+
+def test_very_large_reports_are_read(spark):
+    # Made-up report bodies for the test: one string is larger than a variant can hold.
+    head = '{"requestedUrl": "http://a.test/", "fetchTime": null, "categories": {"seo": {"score": 0.5}, "pwa": null}, "audits": {"interactive": {"displayValue": "2 s", "x": "'
+    tail = '"}}, "timing": {"total": 7}}'
+    made = [(1, head, 18_000_000, tail), (2, head, 18_000_000, tail[:-1]), (3, head, 18_000_000, tail + " x"), (4, head, 18_000_000, tail + ',"a":1')]
+    files = spark.createDataFrame(made, "i int, h string, n int, t string").coalesce(1).select(
+        F.format_string("/o/run_1/%d_mobile.json", "i").alias("path"), F.lit(None).cast("timestamp").alias("modified_at"), F.lit(0).alias("size_bytes"),
+        F.concat("h", F.expr("repeat('abcde', n / 5)"), "t").alias("body"),
+    )
+    found = {r.path[9]: r for r in reports.parse_reports(files).collect()}
+    r = found["1"]
+    assert (r.reason, r.requested_url, r.fetch_time, r.url, r.seo_score, r.interactive_text, r.fcp_text, r.timing_total) == (None, "http://a.test/", None, "", 0.5, "2 s", "", 7.0)
+    assert [found[i].reason for i in "234"] == ["malformed"] * 3

@@ -42,8 +42,8 @@ def test_summary_csv_files(spark, sf):
 def test_archive_rerun_adds_nothing(spark, sf):
     run = AuditRun(spark, sf)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
-    first = files.report_archive(jobs.archive_input(run), path).count()
-    second = files.report_archive(jobs.archive_input(run), path)
+    first = files.report_archive(reports.planned_files(run.plan, run.inputs.report_files), path).count()
+    second = files.report_archive(reports.planned_files(run.plan, run.inputs.report_files), path)
     assert second.count() == first
     assert second.select("scan_id", "report_path").distinct().count() == first
 
