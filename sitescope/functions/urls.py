@@ -34,6 +34,11 @@ def url_domain(url: Column | str) -> Column:
     return F.when(auth != F.lit(""), auth).otherwise(F.lit(UNKNOWN_DOMAIN))
 
 
+def url_section(url: Column | str) -> Column:
+    """The first part of a URL's path, as written; '' for a URL without a path or an authority."""
+    return F.regexp_extract(col_of(url), "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+/([^/?#]*)", 1)
+
+
 def report_key(url: Column | str, mode: Column | str) -> Column:
     """File name the auditor gives a report: scheme prefixes deleted, '/?&:' mapped to '_'."""
     u = F.replace(F.replace(col_of(url), F.lit("https://"), F.lit("")), F.lit("http://"), F.lit(""))

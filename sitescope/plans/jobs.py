@@ -13,16 +13,19 @@ from sitescope.operators import (
     discovery,
     events,
     graph,
+    history,
     model,
+    outcomes,
     planning,
     reports,
     scans,
+    sharing,
     summary,
     targets,
     upsert,
     url_lists,
 )
-from sitescope.plans.pipeline import run_all_scans, write_metrics, write_plan, write_summary, write_targets
+from sitescope.plans.pipeline import load_page_history, run_all_scans, write_metrics, write_plan, write_summary, write_targets
 from sitescope.plans.run import AuditRun
 from sitescope.session import fresh_path, reliable_checkpoint
 from sitescope.sinks import files
@@ -454,3 +457,37 @@ def sitemap_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     run = AuditRun(spark, data_dir)
     return events.scan_cost_estimate(run.plan, run.inputs.audit_events)
+
+
+# --- all stored runs, and the state of scans -------------------------------------------------
+
+
+def page_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written history of every page; reports that can't join it go to a table beside it, with the reason."""
+    return load_page_history(AuditInputs(spark, data_dir).report_files, fresh_path(spark, "page-audits"))["history"]
+
+
+def site_fix_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    files_ = AuditInputs(spark, data_dir).report_files
+    return history.site_fix_list(history.stored_reports(files_, extra=(history.check_scores,)))
+
+
+def broken_page_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    files_ = AuditInputs(spark, data_dir).report_files
+    return history.broken_page_resources(history.stored_reports(files_, extra=(history.failed_requests,)))
+
+
+def scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    write_metrics(run, fresh_path(spark, "audit"))
+    return outcomes.scan_outcomes(run.scans, run.inputs.url_list_lines, run.targets, run.plan, run.metrics, run.inputs.audit_events)
+
+
+def audit_worker_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = AuditRun(spark, data_dir)
+    write_metrics(run, fresh_path(spark, "audit"))
+    return sharing.audit_worker_plan(run.plan, run.metrics)
+
+
+def site_page_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sharing.site_page_sample(url_dedup(spark, data_dir))

@@ -17,11 +17,14 @@ never stop the others: they show up in ``rejected_scans`` and ``report_rejects``
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sitescope.operators import reports, targets
+from sitescope.operators import history, reports, targets
+from sitescope.operators.members import possible_members
 from sitescope.plans.run import AuditRun
-from sitescope.sinks.files import write_table
+from sitescope.sinks.files import table_exists, write_table
 
 
 def write_targets(run: AuditRun, out: str) -> dict[str, DataFrame]:
@@ -53,3 +56,29 @@ def write_summary(run: AuditRun, out: str) -> dict[str, DataFrame]:
 def run_all_scans(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run every scan end to end and return the written tables, read back."""
     return write_summary(AuditRun(spark, data_dir), out_dir.rstrip("/"))
+
+
+def load_page_history(report_files: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Add stored reports to the page history kept in ``folder``, and return the history as it is then.
+
+        reports/            parsed fields of every file version loaded so far
+        history/<load>/     one row per report, numbered per page and device
+        quarantine/<load>/  reports that are unreadable or name no page, with the reason
+
+    File versions that an earlier load has parsed are left alone, so loading the same files again, or
+    after a stop, adds nothing twice.
+    """
+    spark, loaded = report_files.sparkSession, f"{folder.rstrip('/')}/reports"
+    if table_exists(spark, loaded):
+        version = ["path", "modified_at"]
+        new = report_files.select(*version).distinct().join(spark.read.parquet(loaded).select(*version), version, "left_anti")
+        new = write_table(new, f"{folder.rstrip('/')}/new/{uuid.uuid4().hex}")
+        parsed = reports.parse_reports(possible_members(report_files, new, version)).join(new, version, "left_semi")
+    else:
+        parsed = reports.parse_reports(report_files)
+    parsed.dropDuplicates(["path", "modified_at"]).write.mode("append").parquet(loaded)
+    latest, load = history.joinable(reports.latest_versions(spark.read.parquet(loaded))), uuid.uuid4().hex
+    return {
+        "history": write_table(history.page_audit_history(latest), f"{folder.rstrip('/')}/history/{load}"),
+        "quarantine": write_table(latest.where("reason IS NOT NULL").select("path", "modified_at", "reason"), f"{folder.rstrip('/')}/quarantine/{load}"),
+    }

@@ -29,6 +29,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was completely written at ``path``."""
+    fs, _, jvm = _hadoop_fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+
+
 def csv_rows(summary: DataFrame) -> DataFrame:
     """Summary rows rendered as CSV text cells, with placeholders in average rows.
 
