@@ -4,7 +4,9 @@ Texts with the same shingles form a class and are compared as one.  Signatures a
 classes that share a band fall into one bucket.  A bucket proposes a star, its hub with each other
 member, so its pairs grow with its size, not with the square.  Where a bucket still holds several
 components after that, its members could be linked past the hub: small buckets are then compared in
-full, and larger ones get several new hubs at a time until no further link turns up.
+full.  In larger ones, only members outside the largest component look for partners, and only if enough
+of their shingles occur in any other member.  They meet the most typical member of each length, and new
+hubs until no further link turns up.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ class NearDuplicateRule:
     bins: int = 128
     band_rows: int = 4
     small_bucket: int = 32
-    new_hubs: int = 32
+    new_hubs: int = 16
 
 
 def shingle_features(documents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -116,11 +118,15 @@ def near_duplicate_classes(documents: DataFrame, rule: NearDuplicateRule = NearD
         links = links.union(found)
         components = connected_components(links)
         turn += 1
-        mixed = _mixed_buckets(large, components)
-        drawn = F.xxhash64("node", F.lit(turn))
-        hubs = mixed.groupBy("band", F.pmod(drawn, F.lit(rule.new_hubs))).agg(F.min_by(F.struct("node", "n", "component"), drawn).alias("other"))
-        pairs = mixed.join(hubs.select("band", "other"), "band").where((F.col("component") != F.col("other.component")) & alike)
-        found = confirmed(pairs.select(F.col("other.node").alias("a"), F.col("node").alias("b")), sets, rule.percent)
+        mixed = reliable_checkpoint(_linkable(_mixed_buckets(large, components), sets, rule.percent))
+        hub = F.struct("node", "n", "component")
+        # Lengths of a class differ by up to a twentieth, so a member meets a dozen classes.
+        typical = mixed.groupBy("band", F.floor(F.log("n") * 20)).agg(F.max_by(hub, F.struct("typical", "node")).alias("other"))
+        drawn = F.xxhash64("node", "band", F.lit(turn))
+        others = mixed.groupBy("band", F.pmod(drawn, F.lit(rule.new_hubs))).agg(F.min_by(hub, drawn).alias("other"))
+        hubs = typical.select("band", "other").union(others.select("band", "other")).distinct()
+        pairs = _outsiders(mixed).join(hubs, "band").where((F.col("component") != F.col("other.component")) & alike)
+        found = confirmed(pairs.select(F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b")), sets, rule.percent)
 
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
@@ -136,6 +142,24 @@ def _mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(several.select("band"), "band")
 
 
+def _linkable(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Bucket members of which enough shingles occur in other members, with ``typical``: in how many, on average.
+
+    A set whose own shingles exceed the rest can't reach the required similarity with any other.
+    """
+    shingles = sets.join(mixed.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    counts = shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("shared"), F.sum("holders").alias("holders"))
+    return mixed.join(counts, "node").where(100 * F.col("shared") >= percent * F.col("n")).select("band", "node", "n", "component", (F.col("holders") / F.col("n")).alias("typical"))
+
+
+def _outsiders(mixed: DataFrame) -> DataFrame:
+    """Bucket members outside the largest component of their bucket."""
+    sizes = mixed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
+    return mixed.join(largest, "band").where("component != largest")
+
+
 def without_near_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
     """``documents``, with all their columns, less those that another document stands for."""
     dropped = near_duplicate_classes(documents, rule).where("NOT kept").select("doc_id")
