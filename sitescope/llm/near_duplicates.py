@@ -119,13 +119,15 @@ def near_duplicate_classes(documents: DataFrame, rule: NearDuplicateRule = NearD
         components = connected_components(links)
         turn += 1
         mixed = reliable_checkpoint(_linkable(_mixed_buckets(large, components), sets, rule.percent))
-        hub = F.struct("node", "n", "component")
+        hub = F.struct("node", "n", "component", "shared")
         # Lengths of a class differ by up to a twentieth, so a member meets a dozen classes.
         typical = mixed.groupBy("band", F.floor(F.log("n") * 20)).agg(F.max_by(hub, F.struct("typical", "node")).alias("other"))
         drawn = F.xxhash64("node", "band", F.lit(turn))
         others = mixed.groupBy("band", F.pmod(drawn, F.lit(rule.new_hubs))).agg(F.min_by(hub, drawn).alias("other"))
         hubs = typical.select("band", "other").union(others.select("band", "other")).distinct()
-        pairs = _outsiders(mixed).join(hubs, "band").where((F.col("component") != F.col("other.component")) & alike)
+        # Two sets can't have more in common than either shares with all others.
+        common = (100 + rule.percent) * F.least("shared", "other.shared") >= rule.percent * (F.col("n") + F.col("other.n"))
+        pairs = _outsiders(mixed).join(hubs, "band").where((F.col("component") != F.col("other.component")) & alike & common)
         found = confirmed(pairs.select(F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b")), sets, rule.percent)
 
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
@@ -143,14 +145,14 @@ def _mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _linkable(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Bucket members of which enough shingles occur in other members, with ``typical``: in how many, on average.
+    """Bucket members of which enough shingles are ``shared`` with others, and with how many on average (``typical``).
 
     A set whose own shingles exceed the rest can't reach the required similarity with any other.
     """
     shingles = sets.join(mixed.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     counts = shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("shared"), F.sum("holders").alias("holders"))
-    return mixed.join(counts, "node").where(100 * F.col("shared") >= percent * F.col("n")).select("band", "node", "n", "component", (F.col("holders") / F.col("n")).alias("typical"))
+    return mixed.join(counts, "node").where(100 * F.col("shared") >= percent * F.col("n")).select("band", "node", "n", "component", "shared", (F.col("holders") / F.col("n")).alias("typical"))
 
 
 def _outsiders(mixed: DataFrame) -> DataFrame:
