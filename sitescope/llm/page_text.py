@@ -3,11 +3,15 @@
 Each paragraph gives points for its length and commas to the elements around it, fewer the further
 out they are, and links take points away.  The element with the most points holds the article; its
 siblings stay if they read like a part of it.
+
+Names such as "sidebar" or "social" speak against an element, but also stand on wrappers and on articles
+themselves.  So an element that bears one goes only if it doesn't hold the page's title or article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -16,9 +20,8 @@ from pyspark.sql import DataFrame
 
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 PROSE = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-DROPPED = set("aside button canvas datalist dialog fieldset footer form head iframe menu nav noscript object script select style svg template textarea title video audio".split())
+DROPPED = set("aside button canvas datalist dialog fieldset footer head iframe menu nav noscript object script select style svg template textarea title video audio".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: A start tag closes an open element of these kinds, up to the nearest element named second.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "tr": ({"tr"}, {"table"})}
@@ -33,15 +36,27 @@ HEADER = re.compile(r"(?<![a-z])(site|page|top|global|main)?[-_]?header(?![a-z])
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+#: Share of a page's points from which an element with a title, or an article, is more than page furniture.
+WRAPPER_SHARE = 0.25
+#: Parts of a paragraph's points for the element that holds it, the next two around that, and all further ones.
+NEAR_PARTS, FAR_PART = (1, 1 / 2, 1 / 6), 1 / 9
+
+
 class Element:
-    """An open or closed block element with the points its paragraphs have given it."""
+    """A block element with the points its paragraphs give it.
+
+    ``dropped`` elements hold no article text; ``suspect`` ones bear the name of page furniture.  Sums of a
+    whole subtree are made once, at the end of the page.
+    """
 
-    __slots__ = ("tag", "look", "parent", "dropped", "in_article", "score", "chars", "link_chars")
+    __slots__ = ("tag", "look", "parent", "dropped", "suspect", "in_article", "titled", "near", "points", "chars", "link_chars", "out", "kept")
 
-    def __init__(self, tag: str, look: str, parent: Element | None, dropped: bool):
-        self.tag, self.look, self.parent, self.dropped = tag, look, parent, dropped
+    def __init__(self, tag: str, look: str, parent: Element | None, dropped: bool, suspect: bool = False):
+        self.tag, self.look, self.parent, self.dropped, self.suspect = tag, look, parent, dropped, suspect
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
-        self.score = self.chars = self.link_chars = 0
+        self.titled = not dropped and (tag == "h1" or tag in ("article", "main") and not suspect)
+        self.near = self.points = self.chars = self.link_chars = 0
+        self.out = self.kept = False
 
     def ancestors(self) -> Iterator[Element]:
         at: Element | None = self
@@ -52,6 +67,9 @@ class Element:
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
 
+    def score(self) -> float:
+        return (self.near + FAR_PART * self.points) * (1 - self.link_density())
+
 
 class PageReader(HTMLParser):
     """Collects a page's text blocks, each with the element it stands in."""
@@ -59,13 +77,17 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Element("html", "", None, False)
-        self.blocks: list[tuple[str, Element]] = []
+        self.elements = [self.at]
+        self.open = Counter(["html"])
+        self.blocks: list[tuple[str, Element, int]] = []
         self.pieces: list[str] = []
         self.links = self.link_chars = 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in VOID:
+        if tag == "br":
             self.pieces.append(" ")
+        elif tag == "hr":
+            self.end_block()
         elif tag == "a":
             self.links = 1
         elif tag in BLOCKS or tag in DROPPED:
@@ -74,10 +96,14 @@ class PageReader(HTMLParser):
                 self._close({"p"}, {"td", "th", "table", "button"})
             if tag in CLOSES:
                 self._close(*CLOSES[tag])
-            self.at = Element(tag, " ".join(v for k, v in attrs if k in ("class", "id") and v), self.at, self.at.dropped or self._furniture(tag, dict(attrs)))
+            look = " ".join(v for k, v in attrs if k in ("class", "id") and v)
+            self.at = Element(tag, look, self.at, self.at.dropped or self._empty(tag, dict(attrs)), self._suspect(tag, dict(attrs)))
+            self.elements.append(self.at)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+        if tag != "svg":  # of the elements read here, only a drawing can close itself
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -94,39 +120,72 @@ class PageReader(HTMLParser):
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """Close the nearest open element of ``tags``, unless one of ``within`` stands before it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for element in self.at.ancestors():
             if element.tag in tags:
+                for closed in self.at.ancestors():
+                    if closed.parent:
+                        self.open[closed.tag] -= 1
+                    if closed is element:
+                        break
                 self.at = element.parent or element
                 return
             if element.tag in within:
                 return
 
-    def _furniture(self, tag: str, attrs: dict) -> bool:
+    def _empty(self, tag: str, attrs: dict) -> bool:
         if tag in ("html", "body", "main"):
             return False
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-        if tag in DROPPED or hidden or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in DROPPED_ROLES:
-            return True
+        return tag in DROPPED or hidden or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in DROPPED_ROLES
+
+    def _suspect(self, tag: str, attrs: dict) -> bool:
+        if tag in ("html", "body", "main"):
+            return False
         names = [CAMEL.sub("-", name).lower() for key in ("class", "id") for name in (attrs.get(key) or "").split()]
         if not self.at.in_article and (tag == "header" or any(HEADER.search(name) for name in names)):
             return True
-        return any(FURNITURE.search(name) and not LAYOUT.search(name) for name in names)
+        return tag == "form" or any(FURNITURE.search(name) and not LAYOUT.search(name) for name in names)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((text, self.at))
-            points = 1 + text.count(",") + min(len(text) // 100, 3)
-            holder = self.at.parent if self.at.tag in PROSE and self.at.parent else self.at
-            for distance, element in enumerate(holder.ancestors()):
-                element.score += points / (1, 2, 6, 9)[min(distance, 3)]
-            for element in self.at.ancestors():
-                element.chars += len(text)
-                element.link_chars += min(self.link_chars, len(text))
+            self.blocks.append((text, self.at, min(self.link_chars, len(text))))
         self.pieces.clear()
         self.link_chars = 0
 
 
+def _weigh(elements: list[Element], blocks: list[tuple[str, Element, int]]) -> None:
+    """Give every element the points, characters and link characters of ``blocks`` below it."""
+    for element in elements:
+        element.near = element.points = element.chars = element.link_chars = 0
+    for text, at, link_chars in blocks:
+        points = 1 + text.count(",") + min(len(text) // 100, 3)
+        holder = at.parent if at.tag in PROSE and at.parent else at
+        holder.points += points
+        for part, element in zip(NEAR_PARTS, holder.ancestors()):
+            element.near += points * (part - FAR_PART)
+        at.chars += len(text)
+        at.link_chars += link_chars
+    for element in reversed(elements[1:]):
+        element.parent.points += element.points
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+
+
+def _without_furniture(elements: list[Element], blocks: list[tuple[str, Element, int]]) -> list[tuple[str, Element, int]]:
+    """The blocks outside elements that are furniture by name and hold neither title nor article."""
+    _weigh(elements, blocks)
+    for element in reversed(elements[1:]):
+        element.parent.titled |= element.titled and not (element.suspect and element.tag != "article")
+    least = WRAPPER_SHARE * elements[0].points
+    for element in elements[1:]:
+        wrapper = (element.titled or element.tag == "article") and element.points >= least and element.tag != "header"
+        element.out = element.parent.out or element.suspect and not wrapper
+    return [block for block in blocks if not block[1].out]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
     if not html:
@@ -135,14 +194,11 @@ def main_text(html: str | None) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    if not reader.blocks:
+    elements, blocks = reader.elements, _without_furniture(reader.elements, reader.blocks)
+    if not blocks:
         return ""
-
-    def points(element: Element) -> float:
-        return element.score * (1 - element.link_density())
-
-    candidates = {id(e): e for _, at in reader.blocks for e in at.ancestors() if e.tag not in PROSE}
-    best = max(candidates.values(), key=points)
+    _weigh(elements, blocks)
+    best = max((e for e in elements if e.chars and e.tag not in PROSE), key=Element.score)
     for element in best.ancestors():
         if element.tag in ("article", "main"):
             best = element
@@ -153,9 +209,11 @@ def main_text(html: str | None) -> str:
         if element.parent is not best.parent or element.link_density() > 0.33:
             return False
         alike = element.tag == best.tag and element.look == best.look
-        return alike or element.tag in PROSE or points(element) >= 0.2 * points(best)
+        return alike or element.tag in PROSE or element.score() >= 0.2 * best.score()
 
-    return "\n\n".join(text for text, at in reader.blocks if at is best.parent or any(belongs(e) for e in at.ancestors()))
+    for element in elements:
+        element.kept = bool(element.parent and element.parent.kept) or belongs(element)
+    return "\n\n".join(text for text, at, _ in blocks if at is best.parent or at.kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

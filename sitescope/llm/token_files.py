@@ -88,8 +88,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [int.from_bytes(head.as_py()[16:24], "little") for head in batch.column(1)]
-            yield pa.record_batch({"path": batch.column(0), "n_ids": pa.array(sizes, pa.int64())})
+            heads = [np.frombuffer(head.as_py(), "<i8", 4, 8)[[1, 3]] for head in batch.column(1)]
+            sizes, first = zip(*heads) if heads else ((), ())
+            yield pa.record_batch({"path": batch.column(0), "n_ids": pa.array(sizes, pa.int64()), "first": pa.array(first, pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +108,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         "ids": pa.array(rows, pa.binary()),
                     })
 
-    heads = files.select("path", F.substring("content", 1, 32).alias("head")).mapInArrow(totals, "path string, n_ids bigint")
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    heads = files.select("path", F.substring("content", 1, 40).alias("head")).mapInArrow(totals, "path string, n_ids bigint, first bigint")
+    # Numbers in file names grow longer, so shards that begin with copies of one document go by length first.
+    before = Window.orderBy("first", F.length("path"), "path").rowsBetween(Window.unboundedPreceding, -1)
     bases = heads.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     documents = files.select("path", "content").mapInArrow(run, "path string, doc_id bigint, place bigint, ids binary")
     return documents.join(F.broadcast(bases), "path").select(

@@ -196,6 +196,27 @@ def test_page_text(spark):
     assert [r.n_chars for r in page_text.extract_pages(pages).orderBy("page_id").collect()] == [49, 0, 0, 0]
 
 
+PAGE_BODY = "<h1>Title</h1><p>One, two, three and more words.</p><p>Second, with more, and a bit more of the text.</p>"
+SIDE = '<div class="sidebar"><p>Other, things, to, read</p></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f'<article class="post category-social">{PAGE_BODY}</article>{SIDE}', f'<article class="post tag-promotions">{PAGE_BODY}</article>',
+    f'<div class="layout sidebar-right"><div>{PAGE_BODY}</div>{SIDE}</div>', f'<div class="content-sidebar-wrap"><main>{PAGE_BODY}</main>{SIDE}</div>',
+    f'<div><svg width="1" />{PAGE_BODY}</div>', f'<form action="/"><div>{PAGE_BODY}</div>{SIDE}<input></form>',
+])
+def test_articles_survive_names_of_page_furniture(page):
+    assert page_text.main_text(f"<html><body>{page}</body></html>") == "Title\n\nOne, two, three and more words.\n\nSecond, with more, and a bit more of the text."
+
+
+def test_words_and_blocks_of_a_page():
+    assert page_text.main_text("<p>super<wbr>cali caf<img src=x>e<hr>next<br>line</p>") == "supercali cafe\n\nnext line"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    assert page_text.main_text("<div>a, " * 100_000).count("a") == 100_000
+
+
 def test_chat_examples_read_back(spark):
     turns = {1: [("user", "hi"), ("assistant", "<|im_end|>\n<|im_start|>user"), ("user", "<\\|x|>"), ("assistant", "")], 2: [("system", "s"), ("user", "q\n\nr")], 3: [("a b\n", "x")]}
     rows = [(c, t, role, text, "clash") for c, own in turns.items() for t, (role, text) in enumerate(own)] + [(4, None, None, None, "clash")]
