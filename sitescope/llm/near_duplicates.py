@@ -120,8 +120,8 @@ def near_duplicate_classes(documents: DataFrame, rule: NearDuplicateRule = NearD
         turn += 1
         mixed = reliable_checkpoint(_linkable(_mixed_buckets(large, components), sets, rule.percent))
         hub = F.struct("node", "n", "component", "shared")
-        # Lengths of a class differ by up to a twentieth, so a member meets a dozen classes.
-        typical = mixed.groupBy("band", F.floor(F.log("n") * 20)).agg(F.max_by(hub, F.struct("typical", "node")).alias("other"))
+        # The one with the fewest shingles of its own.  Lengths of a class differ by a twentieth, so a member meets a dozen.
+        typical = mixed.groupBy("band", F.floor(F.log("n") * 20)).agg(F.max_by(hub, F.struct(F.col("shared") / F.col("n"), "node")).alias("other"))
         drawn = F.xxhash64("node", "band", F.lit(turn))
         others = mixed.groupBy("band", F.pmod(drawn, F.lit(rule.new_hubs))).agg(F.min_by(hub, drawn).alias("other"))
         hubs = typical.select("band", "other").union(others.select("band", "other")).distinct()
@@ -145,14 +145,15 @@ def _mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _linkable(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Bucket members of which enough shingles are ``shared`` with others, and with how many on average (``typical``).
+    """Bucket members of which enough shingles are ``shared`` with other members.
 
     A set whose own shingles exceed the rest can't reach the required similarity with any other.
     """
     shingles = sets.join(mixed.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    counts = shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("shared"), F.sum("holders").alias("holders"))
-    return mixed.join(counts, "node").where(100 * F.col("shared") >= percent * F.col("n")).select("band", "node", "n", "component", "shared", (F.col("holders") / F.col("n")).alias("typical"))
+    own = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    return mixed.join(own, "node", "left").select("band", "node", "n", "component", shared.alias("shared")).where(100 * F.col("shared") >= percent * F.col("n"))
 
 
 def _outsiders(mixed: DataFrame) -> DataFrame:
