@@ -225,3 +225,21 @@ def fetch_retry_stats(fetched_resources: DataFrame) -> DataFrame:
         F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
         F.max(~failed).alias("ok"),
     )
+
+
+def site_fetch_queue(scan_requests: DataFrame, fetched_resources: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """The robots.txt files and sitemaps that each site scan still has to fetch, with the attempts so far.
+
+    A scan's sitemaps are known once its robots.txt was answered, if only by an error.  An answer settles a URL;
+    a server error (500-599) doesn't, so the URL is worth another attempt.
+    """
+    settles = ~F.col("status").between(500, 599)
+    answered = fetched_resources.groupBy("scan_id", "url").agg(F.max(settles).alias("_settled"))
+    fetches = fetch_retry_stats(fetched_resources).select("scan_id", "url", "attempts", "last_status").join(answered, ["scan_id", "url"])
+    robots = site_scans(scan_requests).select("scan_id", F.col("robots_url").alias("url"))
+    known = robots.join(answered, ["scan_id", "url"], "left_semi").select("scan_id")
+    sitemaps = reached_sitemaps(scan_requests, fetched_resources, max_depth).join(known, "scan_id", "left_semi")
+    wanted = robots.union(sitemaps.select("scan_id", "sitemap_url")).distinct()
+    return wanted.join(fetches, ["scan_id", "url"], "left").where("_settled IS NOT TRUE").select(
+        "scan_id", "url", F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"), "last_status"
+    )

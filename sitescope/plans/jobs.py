@@ -94,6 +94,11 @@ def robots_directive_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.robots_directive_lint(i.scan_requests, i.fetched_resources)
 
 
+def site_fetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = AuditInputs(spark, data_dir)
+    return discovery.site_fetch_queue(i.scan_requests, i.fetched_resources)
+
+
 def fetch_retry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.fetch_retry_stats(AuditInputs(spark, data_dir).fetched_resources)
 

@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sitescope.operators import history
+from sitescope.operators import discovery, history
 from sitescope.operators.outcomes import scan_outcomes
 from sitescope.operators.sharing import audit_worker_plan, site_page_sample
 from sitescope.plans.pipeline import load_page_history
@@ -183,3 +183,19 @@ def test_page_sample(spark):
         assert {r.section for r in rows if r.scan_id == "small"} == {str(i) for i in range(10)} and [r.section for r in rows if r.scan_id == "bare"] == [""]
         taken.update(r.target_url for r in big)
     assert len(taken) > 60
+
+
+def test_fetch_queue_of_site_scans(spark):
+    scans = spark.createDataFrame([(f"s{i}", None, None, "a.test") for i in range(4)] + [("page", "http://a.test/", None, "a.test")], "scan_id string, url_target string, csv_input_file string, base_url string")
+    for name, kind in (("requested_at", "timestamp"), ("output_dir", "string"), ("max_urls", "int"), ("runs_per_url", "int"), ("disable_mobile", "boolean"), ("per_url_timeout", "int")):
+        scans = scans.withColumn(name, F.lit(None).cast(kind))
+    robots, index = "http://a.test/robots.txt", "<sitemapindex><sitemap><loc>http://a.test/b.xml</loc></sitemap><sitemap><loc>http://a.test/c.xml</loc></sitemap></sitemapindex>"
+    fetched = [
+        (1, "s1", robots, 503, 1, ""), (1, "s1", robots, 503, 1, ""), (2, "s2", robots, 404, 1, ""), (3, "s2", "http://a.test/sitemap.xml", 500, 1, ""), (4, "s2", "http://a.test/sitemap.xml", 502, 2, ""),
+        (5, "s3", robots, 200, 1, "Sitemap: /i.xml"), (6, "s3", "http://a.test/i.xml", 200, 1, index), (7, "s3", "http://a.test/b.xml", 500, 1, ""), (8, "s3", "http://a.test/b.xml", 410, 2, ""),
+    ]
+    table = spark.createDataFrame(fetched, "fetch_id long, scan_id string, url string, status int, fetched_at int, body string")
+    assert {tuple(r) for r in discovery.site_fetch_queue(scans, table).collect()} == {
+        ("s0", robots, 0, None), ("s1", robots, 1, 503), ("s1", "http://a.test/sitemap.xml", 0, None), ("s1", "http://a.test/sitemap_index.xml", 0, None),
+        ("s2", "http://a.test/sitemap.xml", 2, 502), ("s2", "http://a.test/sitemap_index.xml", 0, None), ("s3", "http://a.test/c.xml", 0, None),
+    }
