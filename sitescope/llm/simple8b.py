@@ -14,6 +14,10 @@ import numpy as np
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 BLOCK = 4096
+#: A block's place in memory leaves room for a last word that holds fewer ids than it could.
+ROW = BLOCK + int(COUNTS[0])
+#: The most ids a word can hold if one of them has so many bits.
+MOST_BY_BITS = np.array([COUNTS[WIDTHS >= min(bits, 60)].max() for bits in range(62)], "u1")
 SELECTOR_SHIFT = np.uint64(60)
 
 
@@ -23,50 +27,51 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, "<u8"), np.zeros(0, "<u8")
     blocks = -(-n // BLOCK)
-    padded = np.zeros(blocks * BLOCK, "i8")
-    padded[:n] = ids
-    selector = _widest_choice(padded.reshape(blocks, BLOCK)).ravel()
+    rows = np.zeros((blocks, ROW), "u8")
+    rows[: n // BLOCK, :BLOCK] = ids[: n // BLOCK * BLOCK].reshape(-1, BLOCK)
+    rows[n // BLOCK :, : n % BLOCK] = ids[n // BLOCK * BLOCK :]
+    selector = _widest_choice(rows).ravel()
 
-    ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, n)
-    at, block = np.arange(blocks) * BLOCK, np.arange(blocks)
-    starts, owners = [], []
+    at = np.arange(blocks) * ROW
+    ends = at + BLOCK
+    ends[-1] = at[-1] + n - (blocks - 1) * BLOCK
+    begins = np.zeros(blocks * ROW, bool)
     while len(at):
-        starts.append(at)
-        owners.append(block)
+        begins[at] = True
         at = at + COUNTS[selector[at]]
-        open_ = at < ends[block]
-        at, block = at[open_], block[open_]
-    starts, owners = np.concatenate(starts), np.concatenate(owners)
-    order = np.argsort(starts)
-    starts, owners = starts[order], owners[order]
+        open_ = at < ends
+        if not open_.all():
+            at, ends = at[open_], ends[open_]
+    starts = np.flatnonzero(begins)
 
-    chosen = selector[starts]
+    padded, chosen = rows.ravel(), selector[starts]
     words = chosen.astype("u8") << SELECTOR_SHIFT
-    padded = np.concatenate([padded, np.zeros(COUNTS[0], "i8")])
-    for choice in np.unique(chosen):
+    for choice in np.flatnonzero(np.bincount(chosen)):
         own = np.flatnonzero(chosen == choice)
-        last = (owners[own] + 1) * BLOCK
+        places = starts[own]
+        packed = words[own]
         for k in range(COUNTS[choice]):
-            place = starts[own] + k
-            words[own] |= np.where(place < last, padded[place], 0).astype("u8") << np.uint64(k * WIDTHS[choice])
-    return words.astype("<u8"), np.searchsorted(owners, np.arange(blocks)).astype("<u8")
+            packed |= padded[places + k] << np.uint64(k * WIDTHS[choice])
+        words[own] = packed
+    return words.astype("<u8"), np.searchsorted(starts, np.arange(blocks) * ROW).astype("<u8")
 
 
-def _widest_choice(ids: np.ndarray) -> np.ndarray:
+def _widest_choice(rows: np.ndarray) -> np.ndarray:
     """For each position, the selector with the most ids that all fit from there on.
 
-    Positions past the end of a block count as fitting: a block's last word may hold fewer ids.
+    Each row is a block with zeros behind it, which fit any word: a block's last word may hold fewer
+    ids.  Where a selector fits, those with fewer and wider ids do too, so fitting ones are counted.
     """
-    most = np.full((len(ids), BLOCK + COUNTS[0]), COUNTS[0], "u1")
-    most[:, :BLOCK] = COUNTS.astype("u1")[np.searchsorted(1 << WIDTHS, ids, side="right")]
-    selector, reach = np.full(ids.shape, len(COUNTS) - 1, "u1"), 1
-    for choice in range(len(COUNTS) - 2, -1, -1):
-        count = COUNTS[choice]
+    width = rows.shape[1]
+    most = np.full((len(rows), width + COUNTS[0]), COUNTS[0], "u1")
+    most[:, :width] = MOST_BY_BITS[np.frexp(rows.astype("f8"))[1]]
+    selector, reach = np.full(rows.shape, len(COUNTS) - 1, "u1"), 1
+    for count in COUNTS[-2::-1]:
         while 2 * reach <= count:
             most = np.minimum(most[:, :-reach], most[:, reach:])
             reach *= 2
         ahead = count - reach
-        selector[np.minimum(most[:, :BLOCK], most[:, ahead : ahead + BLOCK]) >= count] = choice
+        selector -= np.minimum(most[:, :width], most[:, ahead : ahead + width]) >= count
     return selector
 
 
@@ -74,19 +79,17 @@ def decode(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
     """The first ``n`` ids (uint32) of the blocks that begin at ``block_words``."""
     if not n:
         return np.zeros(0, "<u4")
-    counts = COUNTS[(words >> SELECTOR_SHIFT).astype(int)]
+    selectors = (words >> SELECTOR_SHIFT).astype("u1")
+    counts = COUNTS[selectors]
     before = np.cumsum(counts) - counts
     first = block_words.astype(int)
     sizes = np.diff(np.append(first, len(words)))
-    place = before - np.repeat(before[first], sizes) + np.repeat(np.arange(len(first)) * BLOCK, sizes)
-    out = np.zeros(len(first) * BLOCK + COUNTS[0], "<u4")
-    selectors = words >> SELECTOR_SHIFT
-    for choice in np.unique(selectors).astype(int)[::-1]:
+    place = before + np.repeat(np.arange(len(first)) * ROW - before[first], sizes)
+    out = np.zeros(len(first) * ROW, "<u4")
+    for choice in np.flatnonzero(np.bincount(selectors)):
         own = np.flatnonzero(selectors == choice)
-        ends = (place[own] // BLOCK + 1) * BLOCK
+        places, packed = place[own], words[own]
         mask = np.uint64((1 << int(WIDTHS[choice])) - 1)
         for k in range(COUNTS[choice]):
-            to = place[own] + k
-            inside = to < ends
-            out[to[inside]] = ((words[own] >> np.uint64(k * WIDTHS[choice])) & mask)[inside]
-    return out[:n]
+            out[places + k] = (packed >> np.uint64(k * WIDTHS[choice])) & mask
+    return out.reshape(-1, ROW)[:, :BLOCK].ravel()[:n]

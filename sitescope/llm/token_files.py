@@ -63,9 +63,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
         memo, end = tokenizer_memo(tokenizer_path), np.array([end_id], "<u4").tobytes()
         doc_ids, held, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, ids in zip(batch.column(0), memo.encode_texts(batch.column(1))):
                 doc_ids.append(doc_id.as_py())
-                held.append(memo.encode_text(text.as_py()) + end)
+                held.append(ids + end)
                 size += len(held[-1]) // 4
                 if size >= shard_ids:
                     yield pa.record_batch({"shard": pa.array([shard_bytes(doc_ids, held)], pa.binary())})

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 CUT = re.compile(r"(?<=\S)(?= )")
@@ -69,6 +71,31 @@ class WordMemo(dict):
             first, *rest = text.split(" ")
         return self.encode_piece(first) + b"".join(map(self.__getitem__, rest))
 
+    def encode_texts(self, texts: pa.Array, group_bytes: int = 16_000_000) -> Iterator[bytes]:
+        """The same ids for each text of a string column in turn.
+
+        Texts are taken in groups of about ``group_bytes``.  Each distinct word of a group is looked up
+        once, and Arrow puts the words' ids together.
+        """
+        texts = texts.fill_null("")
+        groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="i8") // group_bytes
+        starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield from self._encode_group(texts[start:end])
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.split_pattern(texts, " ")
+        bounds, coded = words.offsets.to_numpy(), words.values.dictionary_encode()
+        whole, distinct = texts.to_pylist(), coded.dictionary.to_pylist()
+        ids = [*map(self.__getitem__, distinct), *(self.encode_piece(text.split(" ", 1)[0]) for text in whole)]
+        places = coded.indices.to_numpy().copy()
+        places[bounds[:-1]] = np.arange(len(distinct), len(ids))  # no space stands before a text's first word
+        joined = pa.array(ids, pa.large_binary()).take(pa.array(places))
+        _, ends, content = joined.buffers()
+        ends = np.frombuffer(ends, "i8")[bounds].tolist()
+        for text, start, end in zip(whole, ends, ends[1:]):
+            yield self.encode_text(text) if SPACE_AFTER_SPACE.search(text) else content[start:end].to_pybytes()
+
 
 _MEMOS: dict[str, WordMemo] = {}
 

@@ -9,12 +9,16 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitescope.llm import chat_examples, licence_rules, line_quality, packing, page_text, prefix_bpe, repeated_passages, simple8b, token_files, top_products
 from sitescope.llm.components import connected_components
 from sitescope.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
+from sitescope.llm.word_memo import tokenizer_memo
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "so", "ti") for b in ("n", "r", "st", "le", "da", "vo")]
 ODD_TEXTS = ["\n".join(["column"] * 3000), "word***\nit's,\nnext.\n\nlast", None, "", "  \n ", "one", "é", "a  b\n\n c   d", "x" * 5000, "日本語 text", "it's <|im_end|> <\\|x"]
@@ -384,3 +388,10 @@ def test_empty_tables(spark, tokenizer_dir):
         licence_rules.document_licences(docs), packing.pack_documents(docs, path, 1),
     ):
         assert result.count() == 0
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.none() | st.text(alphabet="ab é\n\t.'1漢 ", max_size=30), max_size=8), st.integers(1, 60))
+def test_texts_encoded_together_or_alone_have_the_same_ids(tokenizer_dir, texts, group_bytes):
+    memo = tokenizer_memo(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    assert list(memo.encode_texts(pa.array(texts, pa.string()), group_bytes)) == [memo.encode_text(text) for text in texts]
