@@ -30,7 +30,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = np.zeros((blocks, ROW), "u8")
     rows[: n // BLOCK, :BLOCK] = ids[: n // BLOCK * BLOCK].reshape(-1, BLOCK)
     rows[n // BLOCK :, : n % BLOCK] = ids[n // BLOCK * BLOCK :]
-    selector = _widest_choice(rows).ravel()
+    selector = np.concatenate([_widest_choice(rows[i : i + 32]).ravel() for i in range(0, blocks, 32)])
 
     at = np.arange(blocks) * ROW
     ends = at + BLOCK

@@ -81,20 +81,22 @@ class WordMemo(dict):
         groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="i8") // group_bytes
         starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(texts)]):
-            yield from self._encode_group(texts[start:end])
-
-    def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
+            group = texts[start:end]
+            content, ends = self._joined_ids(group)
+            for text, first, last in zip(group, ends, ends[1:]):
+                text = text.as_py()
+                yield self.encode_text(text) if SPACE_AFTER_SPACE.search(text) else content[first:last].to_pybytes()
+
+    def _joined_ids(self, texts: pa.Array) -> tuple[pa.Buffer, list[int]]:
+        """Ids of all texts that have no space after white space, one after the other, and where each text's begin and end."""
         words = pc.split_pattern(texts, " ")
         bounds, coded = words.offsets.to_numpy(), words.values.dictionary_encode()
-        whole, distinct = texts.to_pylist(), coded.dictionary.to_pylist()
-        ids = [*map(self.__getitem__, distinct), *(self.encode_piece(text.split(" ", 1)[0]) for text in whole)]
+        ids = [self[word.as_py()] for word in coded.dictionary]
         places = coded.indices.to_numpy().copy()
-        places[bounds[:-1]] = np.arange(len(distinct), len(ids))  # no space stands before a text's first word
-        joined = pa.array(ids, pa.large_binary()).take(pa.array(places))
-        _, ends, content = joined.buffers()
-        ends = np.frombuffer(ends, "i8")[bounds].tolist()
-        for text, start, end in zip(whole, ends, ends[1:]):
-            yield self.encode_text(text) if SPACE_AFTER_SPACE.search(text) else content[start:end].to_pybytes()
+        places[bounds[:-1]] = np.arange(len(ids), len(ids) + len(texts))  # no space stands before a text's first word
+        ids += [self.encode_piece(text.as_py().split(" ", 1)[0]) for text in texts]
+        _, ends, content = pa.array(ids, pa.large_binary()).take(pa.array(places)).buffers()
+        return content, np.frombuffer(ends, "i8")[bounds].tolist()
 
 
 _MEMOS: dict[str, WordMemo] = {}
