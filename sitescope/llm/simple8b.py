@@ -27,7 +27,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, "<u8"), np.zeros(0, "<u8")
     blocks = -(-n // BLOCK)
-    rows = np.zeros((blocks, ROW), "u8")
+    rows = np.zeros((blocks, ROW), ids.dtype)
     rows[: n // BLOCK, :BLOCK] = ids[: n // BLOCK * BLOCK].reshape(-1, BLOCK)
     rows[n // BLOCK :, : n % BLOCK] = ids[n // BLOCK * BLOCK :]
     selector = np.concatenate([_widest_choice(rows[i : i + 32]).ravel() for i in range(0, blocks, 32)])
@@ -51,7 +51,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = starts[own]
         packed = words[own]
         for k in range(COUNTS[choice]):
-            packed |= padded[places + k] << np.uint64(k * WIDTHS[choice])
+            packed |= padded[places + k].astype("u8") << np.uint64(k * WIDTHS[choice])
         words[own] = packed
     return words.astype("<u8"), np.searchsorted(starts, np.arange(blocks) * ROW).astype("<u8")
 

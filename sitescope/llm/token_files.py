@@ -26,6 +26,8 @@ from sitescope.llm import simple8b
 from sitescope.llm.word_memo import tokenizer_memo
 
 MAGIC = b"TOKENS01"
+#: Words whose ids a Python worker keeps: about 200 bytes each.
+REMEMBERED_WORDS = 600_000
 
 
 def shard_bytes(doc_ids: list[int], documents: list[bytes]) -> bytes:
@@ -60,7 +62,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, end = tokenizer_memo(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        memo, end = tokenizer_memo(tokenizer_path, REMEMBERED_WORDS), np.array([end_id], "<u4").tobytes()
         doc_ids, held, size = [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch.column(0), memo.encode_texts(batch.column(1))):

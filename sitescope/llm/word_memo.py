@@ -99,7 +99,7 @@ class WordMemo(dict):
         return content, np.frombuffer(ends, "i8")[bounds].tolist()
 
 
-_MEMOS: dict[str, WordMemo] = {}
+_MEMOS: dict[tuple[str, int], WordMemo] = {}
 
 
 def byte_symbols() -> dict[int, str]:
@@ -112,22 +112,23 @@ def byte_symbols() -> dict[int, str]:
     return {byte: chr(byte) for byte in plain} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def tokenizer_memo(path: str) -> WordMemo:
+def tokenizer_memo(path: str, limit: int = 400_000) -> WordMemo:
     """The memo for a byte-level ``tokenizers`` file, shared by all tasks of a Python worker.
 
     Words are encoded without added special tokens.  Runs of letters need no further splitting and
     go straight to the tokenizer's model.
     """
-    if path not in _MEMOS:
+    if (path, limit) not in _MEMOS:
         from tokenizers import Tokenizer
 
         tokenizer, symbols = Tokenizer.from_file(path), byte_symbols()
         merge = tokenizer.model.tokenize
-        _MEMOS[path] = WordMemo(
+        _MEMOS[path, limit] = WordMemo(
             lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids,
             lambda word: [token.id for token in merge(word.encode().decode("latin-1").translate(symbols))],
+            limit=limit,
         )
-    return _MEMOS[path]
+    return _MEMOS[path, limit]
 
 
 def token_sizes(path: str) -> np.ndarray:
