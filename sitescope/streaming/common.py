@@ -1,10 +1,8 @@
-"""Streaming building blocks: file-table sources and an idempotent keyed upsert log.
+"""Streaming building blocks: tables read as arriving files, and aggregates kept current.
 
-Streams read stored tables as arriving Parquet files.  Keyed results are kept as an upsert
-log: every micro-batch writes the rows it changed into its own ``batch=<id>`` folder, with
-overwrite, so a batch replayed after a failure rewrites exactly its own output.  Readers take
-the latest row of every key.  State that must survive restarts lives in the query's
-checkpoint folder (Spark's state store) or in these logs, both below the shared work folder.
+Spark's state store, in the query's checkpoint folder, holds each aggregate.  Every micro-batch
+writes the rows it changed as plain Parquet into its own ``batch=<id>`` folder, so a batch
+replayed after a failure rewrites exactly its own output; readers take the last row of each key.
 """
 
 from __future__ import annotations
@@ -38,89 +36,26 @@ def table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-class UpsertLog:
-    """A keyed table stored as per-batch updates; the latest update of a key wins.
+def write_changes(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows that a micro-batch changed; a batch delivered again replaces its own."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    With ``bucket_column`` the updates are also stored by a hash bucket of that column, so a
-    reader that needs only some of its values (say, the scans a batch touched) reads only
-    their buckets.
 
-    Every ``merge_every`` batches the current rows are written to a table of their own, and readers
-    take the newest such table and the batches after it, however long the log has grown.
-    """
+def current_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The last written row of each key; none if no batch has been written."""
+    if not is_folder(spark, path):
+        return spark.createDataFrame([], schema)
+    payload = [c for c in schema.names if c not in keys]
+    changes = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path)
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*payload), "batch").alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
+
 
-    BUCKETS = 64
-
-    def __init__(self, path: str, keys: Sequence[str], bucket_column: str | None = None, merge_every: int = 20):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.bucket_column = bucket_column
-        self.merge_every = merge_every
-        self.schema: StructType | None = None
-
-    def bucket_of(self, column: F.Column) -> F.Column:
-        return F.pmod(F.xxhash64(column), F.lit(self.BUCKETS))
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.schema = rows.schema
-        self._save(rows, f"{self.path}/batch={batch_id}")
-        if (batch_id + 1) % self.merge_every == 0:
-            current = self._latest(self._stored(rows.sparkSession, before=batch_id))
-            self._save(current.withColumn("batch", F.lit(batch_id).cast("long")), f"{self.path}-merged/{batch_id}")
-
-    def _save(self, rows: DataFrame, target: str) -> None:
-        if self.bucket_column:
-            bucketed = rows.withColumn("bucket", self.bucket_of(F.col(self.bucket_column)))
-            bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
-        else:
-            rows.write.mode("overwrite").parquet(target)
-
-    def _merged_until(self, spark: SparkSession, before: int | None) -> int | None:
-        """The last batch in the newest complete merged table, of those older than ``before``."""
-        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}-merged/*/_SUCCESS")
-        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        batches = [int(status.getPath().getParent().getName()) for status in found]
-        return max((b for b in batches if before is None or b < before), default=None)
-
-    def read_for(self, spark: SparkSession, values: DataFrame) -> DataFrame:
-        """Latest rows whose bucket column is among ``values`` (a one-column DataFrame)."""
-        column = values.columns[0]
-        buckets = [r[0] for r in values.select(self.bucket_of(F.col(column))).distinct().collect()]
-        log = self._stored(spark).filter(F.col("bucket").isin(buckets))
-        return self._latest(log.join(values.withColumnRenamed(column, self.bucket_column), self.bucket_column, "left_semi"))
-
-    def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        if not self.exists(spark):
-            if schema is None:
-                raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], schema)
-        return self._latest(self._stored(spark))
-
-    def _stored(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Updates that may be current; batches without rows leave no file to take the columns from."""
-        if self.schema is None:
-            log = spark.read.parquet(self.path)
-        else:
-            schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-            if self.bucket_column:
-                schema = schema.add("bucket", LongType())
-            log = spark.read.schema(schema).parquet(self.path)
-        merged = self._merged_until(spark, before)
-        if merged is None:
-            return log
-        log = log.withColumn("batch", F.col("batch").cast("long"))
-        current = spark.read.schema(log.schema).parquet(f"{self.path}-merged/{merged}")
-        return log.where(F.col("batch") > merged).unionByName(current)
-
-    def _latest(self, log: DataFrame) -> DataFrame:
-        payload = [c for c in log.columns if c not in self.keys and c not in ("batch", "bucket")]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), "batch").alias("_r"))
-        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
+def keep_current(changes: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
+    """Drain a streaming aggregate, whose state Spark keeps, and return its current row for each key."""
+    path = f"{out_dir}/changes"
+    for_each_batch(changes, lambda rows, batch_id: write_changes(rows, batch_id, path), f"{out_dir}/_checkpoint", output_mode="update")
+    return current_rows(changes.sparkSession, path, changes.schema, keys)
 
 
 def run_to_end(writer_start: Callable[[], StreamingQuery]) -> None:

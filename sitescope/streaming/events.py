@@ -3,7 +3,7 @@
 Events arrive in any order and batch, repeated and late.  Each event id counts once: Spark's
 streaming de-duplication keeps the ids seen so far in the state store.  Late rows count
 however late, so that state is not expired by a watermark.  Aggregations run in update mode
-and their changed rows go to an upsert log.
+and the last row of each key counts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.operators import events
-from sitescope.streaming.common import UpsertLog, for_each_batch, run_to_end
+from sitescope.streaming.common import keep_current, run_to_end
 
 OUTCOMES = events.OUTCOME_KINDS
 
@@ -35,12 +35,6 @@ def late_events(stream: DataFrame, out_dir: str, hours: int = 1) -> DataFrame:
     return spark.read.schema(late.schema).parquet(f"{out_dir}/late_events")
 
 
-def _aggregate_to_log(agg: DataFrame, keys: list[str], out_dir: str) -> UpsertLog:
-    log = UpsertLog(f"{out_dir}/state", keys)
-    for_each_batch(agg, lambda df, batch_id: log.write(df, batch_id), f"{out_dir}/_checkpoint", output_mode="update")
-    return log
-
-
 def task_status(stream: DataFrame, out_dir: str) -> DataFrame:
     """Current state of every audit task, kept per task across batches and restarts."""
     ev = unique_events(stream).filter(F.col("kind") != "interrupted")
@@ -51,8 +45,7 @@ def task_status(stream: DataFrame, out_dir: str) -> DataFrame:
         F.min(F.when(F.col("kind") == "started", F.col("event_time"))).alias("started_at"),
         F.count(F.when(F.col("kind") == "started", 1)).alias("attempts"),
     )
-    log = _aggregate_to_log(agg, list(events.TASK_KEY), out_dir)
-    state = log.read(stream.sparkSession)
+    state = keep_current(agg, events.TASK_KEY, out_dir)
     return state.select(
         *events.TASK_KEY,
         F.coalesce(F.col("_last.kind"), F.lit("started")).alias("state"),
@@ -72,8 +65,7 @@ def scan_progress(stream: DataFrame, plan: DataFrame, out_dir: str) -> DataFrame
         F.count(F.when(F.col("kind") == "error", 1)).alias("failed"),
         F.max(F.col("kind") == "interrupted").alias("stopped"),
     )
-    log = _aggregate_to_log(agg, ["scan_id"], out_dir)
-    return events.progress_rows(plan, log.read(stream.sparkSession))
+    return events.progress_rows(plan, keep_current(agg, ["scan_id"], out_dir))
 
 
 def hourly_throughput(stream: DataFrame, out_dir: str, lateness_hours: int = 6) -> DataFrame:
@@ -83,9 +75,7 @@ def hourly_throughput(stream: DataFrame, out_dir: str, lateness_hours: int = 6)
     ev = ev.withColumn("_w", F.window("event_time", "1 hour")).filter(
         F.col("ingested_at") < F.col("_w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS")
     )
-    agg = events.throughput_rows(ev)
-    log = _aggregate_to_log(agg, ["window_start", "window_end", "mode"], out_dir)
-    return log.read(stream.sparkSession)
+    return keep_current(events.throughput_rows(ev), ["window_start", "window_end", "mode"], out_dir)
 
 
 def stalled_tasks(stream: DataFrame, scan_requests: DataFrame, out_dir: str) -> DataFrame:
@@ -100,10 +90,8 @@ def stalled_tasks(stream: DataFrame, scan_requests: DataFrame, out_dir: str) ->
         F.collect_list(F.when(F.col("kind").isin(*OUTCOMES), F.col("event_time"))).alias("outcomes"),
     )
     stopped = unique_events(stream).filter(F.col("kind") == "interrupted").groupBy("scan_id").agg(F.count(F.lit(1)).alias("n"))
-    spark = stream.sparkSession
-    log = _aggregate_to_log(agg, list(events.TASK_KEY), f"{out_dir}/tasks")
-    stops = _aggregate_to_log(stopped, ["scan_id"], f"{out_dir}/stops")
-    tasks = log.read(spark)
+    tasks = keep_current(agg, events.TASK_KEY, f"{out_dir}/tasks")
+    stops = keep_current(stopped, ["scan_id"], f"{out_dir}/stops")
     starts = tasks.select(*events.TASK_KEY, F.explode("starts").alias("s"), "outcomes").select(
         *events.TASK_KEY, F.col("s.event_id").alias("event_id"), F.col("s.event_time").alias("event_time"), "outcomes"
     )
@@ -115,7 +103,7 @@ def stalled_tasks(stream: DataFrame, scan_requests: DataFrame, out_dir: str) ->
         complete_key = complete_key & F.col(k).isNotNull()
     answered = complete_key & F.exists("outcomes", lambda t: (t >= F.col("event_time")) & (t <= deadline))
     stalled = starts.filter(~answered)
-    stopped_ids = stops.read(spark, "scan_id string, n bigint").select("scan_id").withColumn("interrupted", F.lit(True))
+    stopped_ids = stops.select("scan_id").withColumn("interrupted", F.lit(True))
     out = stalled.join(stopped_ids, "scan_id", "left")
     return out.select(
         "event_id", "scan_id", "target_url", "run_iteration", "mode", F.col("event_time").alias("started_at"),

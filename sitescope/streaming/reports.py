@@ -2,7 +2,7 @@
 
 Each arriving file is parsed where it is read, matched to the planned tasks (a stream-static
 join on the report path) and reduced per task to the newest file version in Spark's state
-store.  Changed task rows go to an upsert log; the newest version of a task decides whether
+store; the newest version of a task decides whether
 it is in the metrics table or among the rejects.  The plan is a static table, so restarts
 resume from the checkpoint without recomputing discovery.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitescope.functions.display import display_value
 from sitescope.functions.report_json import AUDIT_FIELDS, CATEGORY_FIELDS, TEXT_FIELDS
 from sitescope.operators import reports, summary
-from sitescope.streaming.common import UpsertLog, for_each_batch
+from sitescope.streaming.common import keep_current
 
 
 def _parsed_tasks(files: DataFrame, plan: DataFrame) -> DataFrame:
@@ -32,42 +32,27 @@ def _typed(matched: DataFrame) -> DataFrame:
     return matched.select(*cols)
 
 
-def ingest_stream(files: DataFrame, plan: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Drain the stream of report files into the task state; returns (metrics, rejects)."""
+def _current_tasks(files: DataFrame, plan: DataFrame, out_dir: str) -> DataFrame:
+    """Drain the stream of report files; the newest report of each planned task that has any."""
     typed = _parsed_tasks(files, plan)
     payload = [c for c in typed.columns if c not in reports.TASK_KEY]
     newest = typed.groupBy(*reports.TASK_KEY).agg(F.max_by(F.struct(*payload), "modified_at").alias("_r"))
-    newest = newest.select(*reports.TASK_KEY, "_r.*")
-    log = UpsertLog(f"{out_dir}/tasks", reports.TASK_KEY)
-    for_each_batch(newest, lambda df, batch_id: log.write(df, batch_id), f"{out_dir}/_checkpoint", output_mode="update")
-    state = log.read(files.sparkSession)
+    return keep_current(newest.select(*reports.TASK_KEY, "_r.*"), reports.TASK_KEY, out_dir)
+
+
+def ingest_stream(files: DataFrame, plan: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Drain the stream of report files into the task state; returns (metrics, rejects)."""
+    state = _current_tasks(files, plan, out_dir)
     metrics = state.filter(F.col("reason").isNull()).select(*reports.METRICS_COLUMNS)
     rejects = state.filter(F.col("reason").isNotNull()).select(*reports.TASK_KEY, "report_path", "reason")
     return metrics, rejects
 
 
 def mode_averages_stream(files: DataFrame, plan: DataFrame, out_dir: str) -> DataFrame:
-    """Device averages per scan, recomputed after every batch for the scans it touched.
+    """Device averages per scan over the reports received so far.
 
-    Replaced file versions no longer count, because the averages are taken over the current
-    task state, not over the arriving rows.
+    Replaced file versions don't count, because the averages are taken over each task's newest
+    report, not over the arriving rows.  A batch costs the same however many came before it.
     """
-    spark = files.sparkSession
-    typed = _parsed_tasks(files, plan)
-    payload = [c for c in typed.columns if c not in reports.TASK_KEY]
-    newest = typed.groupBy(*reports.TASK_KEY).agg(F.max_by(F.struct(*payload), "modified_at").alias("_r"))
-    newest = newest.select(*reports.TASK_KEY, "_r.*")
-    tasks = UpsertLog(f"{out_dir}/tasks", reports.TASK_KEY, bucket_column="scan_id")
-    averages = UpsertLog(f"{out_dir}/averages", ["scan_id", "mode"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tasks.write(batch, batch_id)
-        touched = batch.select("scan_id").distinct()
-        current = tasks.read_for(spark, touched).filter(F.col("reason").isNull())
-        avg = summary.mode_averages(current)
-        pairs = touched.select("scan_id", F.explode(F.array(F.lit("desktop"), F.lit("mobile"))).alias("mode"))
-        rows = pairs.join(avg, ["scan_id", "mode"], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0).cast("bigint")))
-        averages.write(rows, batch_id)
-
-    for_each_batch(newest, handle, f"{out_dir}/_checkpoint", output_mode="update")
-    return averages.read(spark).filter(F.col("n_rows") > 0).select("scan_id", "mode", "n_rows", *summary.MEASURES)
+    current = _current_tasks(files, plan, out_dir).filter(F.col("reason").isNull())
+    return summary.mode_averages(current).select("scan_id", "mode", "n_rows", *summary.MEASURES)

@@ -19,7 +19,7 @@ from sitescope.operators.upsert import merge_metrics
 from sitescope.sinks.files import summary_csv_export
 from sitescope.sources.files import report_files_from_folder
 from sitescope.streaming import jobs as stream_jobs
-from sitescope.streaming.common import UpsertLog
+from sitescope.streaming.common import current_rows, write_changes
 
 
 def values(spark, inputs, expression):
@@ -107,10 +107,10 @@ def test_report_cut_inside_a_character_is_still_read(spark, tmp_path):
     assert report_files_from_folder(spark, str(tmp_path)).select("body").head()[0].startswith('{"a":"1')
 
 
-def test_upsert_log_whose_batches_are_all_empty(spark, tmp_path):
-    log = UpsertLog(str(tmp_path / "log"), ["k"], "k")
-    log.write(spark.createDataFrame([], "k string, v int"), 0)
-    assert log.read(spark).collect() == []
+def test_changes_whose_batches_are_all_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], "k string, v int")
+    write_changes(empty, 0, str(tmp_path / "changes"))
+    assert current_rows(spark, str(tmp_path / "changes"), empty.schema, ["k"]).collect() == []
 
 
 @pytest.mark.parametrize("name", ["stream_late_events", "stream_mode_averages"])

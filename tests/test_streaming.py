@@ -8,13 +8,14 @@ import pytest
 
 from compare import compare
 from sitescope.plans import jobs
+from sitescope.plans.check_queries import check_query
 from sitescope.plans.run import AuditRun
 from sitescope.sinks.files import write_table
 from sitescope.sources.tables import table_path
 from sitescope.streaming import discovery as stream_discovery
 from sitescope.streaming import events as stream_events
 from sitescope.streaming import reports as stream_reports
-from sitescope.streaming.common import UpsertLog, table_stream
+from sitescope.streaming.common import current_rows, table_stream, write_changes
 
 
 def split_files(source, folder, parts, reverse=False):
@@ -63,7 +64,6 @@ def test_event_status_resumes(spark, sf):
 
 
 def test_throughput_and_late_events(spark, sf):
-    from sitescope.plans.check_queries import check_query
     got = two_runs(spark, table_path(sf, "audit_events"), lambda s, d: stream_events.hourly_throughput(s, d), reverse=True)
     assert compare(got, sf, check_query("stream_audit_throughput")) == []
     late = two_runs(spark, table_path(sf, "audit_events"), lambda s, d: stream_events.late_events(s, d))
@@ -96,18 +96,18 @@ def test_stalled_tasks_and_progress_resume(spark, sf):
     assert frames_equal(progress, events.scan_progress(spark.read.parquet(source), plan))
 
 
-@pytest.mark.parametrize("bucket_column", [None, "site"])
-def test_merged_log_reads_only_later_batches(spark, tmp_path, bucket_column):
-    def log():
-        return UpsertLog(str(tmp_path / "log"), ["site"], bucket_column, merge_every=3)
-
-    for batch_id in (0, 1, 2, 2, 3):  # batch 2 is delivered again, as after a failure
-        rows = [("every", batch_id), (f"only-{batch_id}", batch_id)]
-        log().write(spark.createDataFrame(rows, "site string, n int"), batch_id)
-    current = log().read(spark)
-    assert sorted(map(tuple, current.collect())) == [("every", 3), ("only-0", 0), ("only-1", 1), ("only-2", 2), ("only-3", 3)]
-    stored = log()._stored(spark).select("batch").distinct().collect()
-    assert sorted(row.batch for row in stored) == [2, 3]
-    if bucket_column:
-        wanted = spark.createDataFrame([("only-1",), ("every",)], "site string")
-        assert sorted(map(tuple, log().read_for(spark, wanted).collect())) == [("every", 3), ("only-1", 1)]
+def test_averages_resume(spark, sf):
+    plan = write_table(AuditRun(spark, sf).plan, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/plan")
+    got = two_runs(spark, table_path(sf, "report_files"), lambda s, d: stream_reports.mode_averages_stream(s, plan, d), parts=4, reverse=True)
+    assert compare(got, sf, check_query("stream_mode_averages")) == []
+
+
+def test_last_change_of_a_key_counts(spark, tmp_path):
+    path, keys = str(tmp_path / "changes"), ["site"]
+    schema = spark.createDataFrame([], "site string, n int").schema
+    assert current_rows(spark, path, schema, keys).count() == 0
+    for batch_id in (0, 9, 9, 10):  # batch 9 is delivered again, as after a failure
+        write_changes(spark.createDataFrame([("every", batch_id), (f"only-{batch_id}", batch_id)], schema), batch_id, path)
+    write_changes(spark.createDataFrame([], schema), 11, path)
+    current = current_rows(spark, path, schema, keys)
+    assert sorted(map(tuple, current.collect())) == [("every", 10), ("only-0", 0), ("only-10", 10), ("only-9", 9)]
