@@ -86,6 +86,8 @@ class WordMemo(dict):
             for text, first, last in zip(group, ends, ends[1:]):
                 text = text.as_py()
                 yield self.encode_text(text) if SPACE_AFTER_SPACE.search(text) else content[first:last].to_pybytes()
+            del content
+            pa.default_memory_pool().release_unused()
 
     def _joined_ids(self, texts: pa.Array) -> tuple[pa.Buffer, list[int]]:
         """Ids of all texts that have no space after white space, one after the other, and where each text's begin and end."""
@@ -99,7 +101,7 @@ class WordMemo(dict):
         return content, np.frombuffer(ends, "i8")[bounds].tolist()
 
 
-_MEMOS: dict[tuple[str, int], WordMemo] = {}
+_MEMOS: dict[str, WordMemo] = {}
 
 
 def byte_symbols() -> dict[int, str]:
@@ -112,23 +114,22 @@ def byte_symbols() -> dict[int, str]:
     return {byte: chr(byte) for byte in plain} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def tokenizer_memo(path: str, limit: int = 400_000) -> WordMemo:
+def tokenizer_memo(path: str) -> WordMemo:
     """The memo for a byte-level ``tokenizers`` file, shared by all tasks of a Python worker.
 
     Words are encoded without added special tokens.  Runs of letters need no further splitting and
     go straight to the tokenizer's model.
     """
-    if (path, limit) not in _MEMOS:
+    if path not in _MEMOS:
         from tokenizers import Tokenizer
 
         tokenizer, symbols = Tokenizer.from_file(path), byte_symbols()
         merge = tokenizer.model.tokenize
-        _MEMOS[path, limit] = WordMemo(
+        _MEMOS[path] = WordMemo(
             lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids,
             lambda word: [token.id for token in merge(word.encode().decode("latin-1").translate(symbols))],
-            limit=limit,
         )
-    return _MEMOS[path, limit]
+    return _MEMOS[path]
 
 
 def token_sizes(path: str) -> np.ndarray:
