@@ -29,10 +29,13 @@ def target_selection(
     max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Each scan's kept audit targets with their 1-based position and input kind."""
+    return all_targets(scan_requests, url_list_lines, site_url_discovery(scan_requests, fetched_resources, max_depth))
+
+
+def all_targets(scan_requests: DataFrame, url_list_lines: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Targets of single-page and list scans together with the ranked ``site_pages`` of site scans."""
     lists = url_list_targets(scan_requests, url_list_lines).select("scan_id", "position", "target_url", F.lit("csv").alias("source"))
-    sites = site_url_discovery(scan_requests, fetched_resources, max_depth).select(
-        "scan_id", "position", "target_url", F.lit("sitemap").alias("source")
-    )
+    sites = site_pages.select("scan_id", "position", "target_url", F.lit("sitemap").alias("source"))
     return single_targets(scan_requests).unionByName(lists).unionByName(sites)
 
 

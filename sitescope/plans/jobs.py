@@ -139,10 +139,8 @@ def scan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = AuditRun(spark, data_dir)
     opts = scans.scan_options(run.scans).select("scan_id", "input", "max_urls")
     i = run.inputs
-    reached = discovery.reached_sitemaps(i.scan_requests, i.fetched_resources)
-    site_found = discovery.url_dedup(reached, discovery.sitemap_page_urls(i.fetched_resources)).groupBy("scan_id").agg(
-        F.count(F.lit(1)).alias("_site")
-    )
+    run.site_urls = reliable_checkpoint(run.site_urls)  # counted here, and capped for the targets
+    site_found = run.site_urls.groupBy("scan_id").agg(F.count(F.lit(1)).alias("_site"))
     list_scans = url_lists.list_scans(run.scans).select("scan_id", F.col("csv_input_file").alias("file_path"))
     list_found = (
         url_lists.list_fields(i.url_list_lines).filter(F.col("first_field") != F.lit(""))

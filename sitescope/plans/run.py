@@ -25,10 +25,17 @@ class AuditRun:
     def scans(self) -> DataFrame:
         return self.inputs.scan_requests
 
+    @cached_property
+    def site_urls(self) -> DataFrame:
+        """Distinct page URLs found for every site scan, before the cap."""
+        responses = self.inputs.fetched_resources
+        reached = discovery.reached_sitemaps(self.scans, responses, self.max_depth)
+        return discovery.url_dedup(reached, discovery.sitemap_page_urls(responses))
+
     @cached_property
     def targets(self) -> DataFrame:
-        i = self.inputs
-        return targets.target_selection(self.scans, i.url_list_lines, i.fetched_resources, self.max_depth)
+        site_pages = discovery.rank_site_urls(self.scans, self.site_urls)
+        return targets.all_targets(self.scans, self.inputs.url_list_lines, site_pages)
 
     @cached_property
     def run_ranges(self) -> DataFrame:
