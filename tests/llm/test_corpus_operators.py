@@ -190,6 +190,27 @@ def test_top_products_match_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_products_broadcast_no_copies_of_the_queries(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<float>")
+    vectors = top_products.integer_vectors(table, "vec_id", "embedding")
+    found = top_products.top_products(vectors.where("id < 4"), vectors, k=2, block=8)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 8
+
+
+@pytest.mark.parametrize("scale", [3, 5000, 2**28])
+def test_best_of_block_is_exact_with_and_without_bounds(scale):
+    rng = np.random.default_rng(scale)
+    for spread in (np.ones(12), 0.3 ** np.arange(12)):
+        vectors = np.rint(rng.normal(size=(300, 12)) * spread * scale).astype(np.int64)
+        vectors = vectors[np.argsort(-np.linalg.norm(vectors.astype(float), axis=1))]
+        ids = rng.permutation(300)
+        found = top_products.best_of_block(vectors[:50], ids[:50], vectors, ids, np.eye(12), 4, head=3, step=32)
+        scores = vectors @ vectors[:50].T
+        expected = {(int(ids[q]), i, -s) for q in range(50) for s, i in sorted((-int(scores[v, q]), int(ids[v])) for v in range(300) if v != q)[:4]}
+        assert set(found.itertuples(index=False, name=None)) == expected and len(found) == 200
+
+
 def test_page_text(spark):
     html = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class="layout"><div class="post-body"><h1>Title</h1><p>First,   part &amp; more<br>here, now.<p>Second <a href=x>one</a>.<script>p("</p>")</script>
