@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitescope.llm.top_products import integer_vectors
+from sitescope.llm.top_products import exact_type, integer_vectors, meetings
 from sitescope.session import reliable_checkpoint
 
 #: Anchor, descending score, kind (positives before negatives) and id, all so that bytes sort as numbers do.
@@ -40,10 +40,9 @@ def unpacked(key: bytes) -> tuple[int, int, int, int]:
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of integer rows; in floating point, which is faster, if all sums fit into it."""
-    if len(a) and len(b) and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2**53:
-        return (a.astype(float) @ b.T.astype(float)).astype(np.int64)
-    return a @ b.T
+    """Exact inner products of integer rows; in floating point, which is faster, if it holds them exactly."""
+    kind = exact_type(a, b)
+    return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -109,12 +108,11 @@ def _met(anchors: DataFrame, blocks: DataFrame, numbers: list[int], dimensions:
                     yield pd.DataFrame(found, columns=[field.split()[0] for field in schema.split(", ")])
 
     asked = anchors.select(*[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "vectors", "tops")])
-    pairs = asked.withColumn("block", F.explode(F.lit(numbers))).join(blocks.drop("tops"), "block")
-    return pairs.drop("block").mapInPandas(meet, schema)
+    return meetings(asked, blocks.drop("tops"), numbers).drop("block").mapInPandas(meet, schema)
 
 
 def hard_negatives(
-    embeddings: DataFrame, anchors: Column, positives: int = 5, negatives: int = 5, percent: int = 80, block: int = 8192, anchor_block: int = 256
+    embeddings: DataFrame, anchors: Column, positives: int = 5, negatives: int = 5, percent: int = 80, block: int = 10_000, anchor_block: int = 256
 ) -> DataFrame:
     """Negatives for each of the best ``positives`` of every row of ``embeddings`` that ``anchors`` selects.
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitescope.llm import hard_negatives, periodic_runs, repeated_strings
+from sitescope.session import reliable_checkpoint
 
 ODD_TEXTS = [None, "", "  \n ", "one", "é" * 150, "x" * 700, "日本語 text " * 40, "a b c d e f", "la la la la la la la"]
 
@@ -125,6 +126,15 @@ def brute_negatives(rows, anchors, k, percent):
                 yield anchor, positive, rank, negative, -top, -score
 
 
+def test_hard_negatives_broadcast_no_copies_of_the_anchors(spark):
+    rows = spark.createDataFrame([(i, i % 2, [i, 1], []) for i in range(40)], "id long, label long, vector array<bigint>, tops array<bigint>")
+    blocks = reliable_checkpoint(hard_negatives._blocks(rows, 8))
+    numbers = [row.block for row in blocks.collect()]
+    met = hard_negatives._met(hard_negatives._blocks(rows.where("id < 4"), 2), blocks, numbers, 2, lambda anchor, tops, scores, ids, same: [(anchor, len(ids))], "anchor bigint, n bigint")
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.groupBy("anchor").sum("n").where("`sum(n)` = 40").count() == 4
+
+
 def test_hard_negatives_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centre = rng.normal(size=8)
