@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.operators.reports import RESULT_COLUMNS
+from sitescope.session import reliable_checkpoint
 
 PLACEHOLDER = "---"
 TEXT_COLUMNS = ("url", "requested_url", "lighthouse_version", "fetch_time")
+CSV_OPTIONS = {
+    "emptyValue": "", "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -31,8 +40,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was completely written at ``path``."""
-    fs, _, jvm = _hadoop_fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    system, _, jvm = _hadoop_fs(spark, path)
+    return system.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
 
 
 def csv_rows(summary: DataFrame) -> DataFrame:
@@ -59,42 +68,32 @@ def csv_rows(summary: DataFrame) -> DataFrame:
 def summary_csv_export(summary: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
     """Write one CSV file per scan with results to ``out_dir/<scan_id>/<file_name>``.
 
-    Spark writes each scan's rows (ordered by row_order) as one part file of a
-    ``scan_id``-partitioned CSV output; the part files are then renamed to the label-based
-    names with file-system metadata operations, so no data passes through the driver.
+    The task that holds a scan's rows, ordered by row_order, writes them under a passing name and then
+    gives the file its own, so a repeated task leaves a whole file too.  ``out_dir`` is a folder of a
+    file system that pyarrow knows, and all executors must see it.
     Returns one row per written file with its number of data lines.
     """
-    spark = summary.sparkSession
-    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    rows = csv_rows(summary)
-    (
-        rows.repartition("scan_id")
-        .sortWithinPartitions("scan_id", "row_order")
-        .drop("row_order")
-        .write.mode("errorifexists")
-        .partitionBy("scan_id")
-        .option("header", "true")
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(staging)
-    )
-    counts = summary.groupBy("scan_id").agg(F.count(F.lit(1)).alias("rows"))
-    written = counts.join(labels.select("scan_id", "file_name"), "scan_id", "inner")
-    fs, _, jvm = _hadoop_fs(spark, staging)
-    unescaped = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    folders = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if s.isDirectory()]
-    folder_of = {unescaped(folder.getName().removeprefix("scan_id=")): folder for folder in folders}
-    for scan_id, file_name in written.select("scan_id", "file_name").toLocalIterator():
-        part_dir = folder_of[scan_id]
-        parts = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")]
-        target_dir = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{scan_id}")
-        fs.mkdirs(target_dir)
-        fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{scan_id}/{file_name}"))
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return written.select("scan_id", "file_name", "rows")
+    system, path, _ = _hadoop_fs(summary.sparkSession, out_dir)
+    root = system.makeQualified(path).toUri().toString()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(root)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (scan_id, file_name), lines in groupby(rows, itemgetter(0, 1)):
+            folder, count = f"{base}/{scan_id}", 0
+            passing = f"{folder}/_{uuid.uuid4().hex}"
+            system.create_dir(folder)
+            with system.open_output_stream(passing, buffer_size=1 << 20) as stream:
+                stream.write(f"{','.join(RESULT_COLUMNS)}\n".encode())
+                for count, (_, _, line) in enumerate(lines, 1):
+                    stream.write(f"{line}\n".encode())
+            system.move(passing, f"{folder}/{file_name}")
+            yield pa.RecordBatch.from_pydict({"scan_id": [scan_id], "file_name": [file_name], "rows": [count]})
+
+    line = F.to_csv(F.struct(*RESULT_COLUMNS), CSV_OPTIONS).alias("line")
+    rows = csv_rows(summary).select("scan_id", "row_order", line).join(labels.select("scan_id", "file_name"), "scan_id")
+    ordered = rows.repartition("scan_id").sortWithinPartitions("scan_id", "file_name", "row_order")
+    return reliable_checkpoint(ordered.select("scan_id", "file_name", "line").mapInArrow(write, "scan_id string, file_name string, rows bigint"))
 
 
 def report_archive(matched_files: DataFrame, archive_path: str) -> DataFrame:
@@ -104,9 +103,9 @@ def report_archive(matched_files: DataFrame, archive_path: str) -> DataFrame:
     resuming after a stop, adds no duplicates; existing partitions are never rewritten.
     """
     spark = matched_files.sparkSession
-    fs, path, _ = _hadoop_fs(spark, archive_path)
+    system, path, _ = _hadoop_fs(spark, archive_path)
     new = matched_files
-    if fs.exists(path):
+    if system.exists(path):
         done = spark.read.parquet(archive_path).select("scan_id", "report_path")
         new = new.join(done, ["scan_id", "report_path"], "left_anti")
     new.write.mode("append").partitionBy("run_iteration", "mode").parquet(archive_path)

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.operators import reports, targets, upsert
@@ -39,6 +40,25 @@ def test_summary_csv_files(spark, sf):
     assert not glob.glob(os.path.join(out, "_staging-*"))
 
 
+def test_tasks_name_the_csv_files(spark, monkeypatch):
+    """The driver handles no file of a single scan, and the summary is computed once."""
+    asked = []
+    monkeypatch.setattr(files, "_hadoop_fs", lambda *args, f=files._hadoop_fs: asked.append(args) or f(*args))
+    monkeypatch.setattr(DataFrame, "toLocalIterator", lambda *args, **kwargs: pytest.fail("rows of scans reach the driver"))
+    made, out = spark.sparkContext.accumulator(0), tempfile.mkdtemp(prefix="run a%20-", dir="/tmp")
+
+    def count(frames):
+        for frame in frames:
+            made.add(len(frame))
+            yield frame
+
+    ids = spark.range(60).selectExpr("concat('s', id) AS scan_id", "1 AS section", "1L AS row_order", "1L AS n_rows").repartition(4)
+    summary = ids.mapInPandas(count, ids.schema).select("*", *[F.lit("x").alias(c) for c in reports.RESULT_COLUMNS])
+    written = files.summary_csv_export(summary, ids.selectExpr("scan_id", "concat(scan_id, '.csv') AS file_name"), out)
+    assert written.where("rows = 1").count() == 60 and made.value == 60 and len(asked) == 1
+    assert {os.path.relpath(path, out) for path in glob.glob(f"{glob.escape(out)}/*/*")} == {f"s{i}/s{i}.csv" for i in range(60)}
+
+
 def test_archive_rerun_adds_nothing(spark, sf):
     run = AuditRun(spark, sf)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
