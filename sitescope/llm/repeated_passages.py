@@ -126,5 +126,6 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
         rows = [without_passages(t, set(d.tolist()), rule) if t and d is not None else (t, 0) for t, d in zip(texts, digests)]
         return pd.DataFrame(rows, columns=["text", "cuts"])
 
-    result = joined.withColumn("clean_", cleaned("text_", "shared_digests"))
+    # Spark would run a deterministic function a second time, in further Python workers, for a filter on its result.
+    result = joined.withColumn("clean_", cleaned.asNondeterministic()("text_", "shared_digests"))
     return result.select(*[F.col("clean_.text") if c == "text" else F.col(f"rest_.`{c}`") for c in columns], F.col("clean_.cuts").alias("passages_removed"))

@@ -35,3 +35,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_passages_are_cut_once_for_the_filter_and_the_result(spark):
+    docs = spark.createDataFrame([(0, prose(0, 90), None, "a.test", None), (1, prose(0, 90), None, "a.test", None)], SCHEMA)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in cut.collect()] == [0]
